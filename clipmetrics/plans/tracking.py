@@ -8,7 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clipmetrics.operators import cohorts as C
+from clipmetrics.operators import ingest as I
+from clipmetrics.operators import relations as R
 from clipmetrics.operators import series as S
 from clipmetrics.session import new_work_dir, use_utc
 from clipmetrics.sources import tables
@@ -34,6 +38,127 @@ def fastest_growing_videos(spark: SparkSession, root: str, k: int = 20) -> DataF
     return S.top_by_velocity(S.velocity_series(tables.snapshots(spark, root)), k)
 
 
+def _trending_elements(spark: SparkSession, root: str) -> DataFrame:
+    parsed = I.parse_bodies(tables.responses(spark, root).where(F.col("kind") == "trending"))
+    return I.feed_elements(parsed)
+
+
+def cohort_candidates(spark: SparkSession, root: str, count: int = 100) -> DataFrame:
+    """For every recorded trending pass, the cohort it would start."""
+    use_utc(spark)
+    c = C.trending_candidates(_trending_elements(spark, root), count)
+    return c.select("fetched_at", "video_id", "rank", "feed_position", "upload_timestamp")
+
+
+def cohort_init(spark: SparkSession, root: str, as_of=None, count: int = 100,
+                out: str | None = None) -> DataFrame:
+    """Start a cohort from the latest trending pass at or before ``as_of``
+    (default: the latest pass). Writes the manifest, the hour_0 snapshot and
+    the collection log under ``out``; returns the selected videos."""
+    use_utc(spark)
+    elements = _trending_elements(spark, root).persist()
+    passes = elements.select("fetched_at").distinct()
+    if as_of is not None:
+        passes = passes.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+    latest = passes.agg(F.max("fetched_at")).first()[0]
+    as_of = as_of if as_of is not None else latest
+    cohort_id = F.date_format(F.lit(as_of).cast("timestamp"), "yyyyMMdd_HHmmss")
+    if latest is None:
+        return spark.createDataFrame([], "cohort_id string, video_id string, feed_position int, "
+                                         "upload_timestamp bigint, rank int")
+    chosen = C.trending_candidates(elements.where(F.col("fetched_at") == F.lit(latest)), count).persist()
+    out = out or new_work_dir(spark, "cohorts")
+    snap = chosen.select(cohort_id.alias("cohort_id"), F.lit("hour_0").alias("timepoint"),
+                         *I.flatten_video(F.col("item"), F.col("fetched_at")))
+    snap.write.mode("overwrite").partitionBy("cohort_id", "timepoint").parquet(os.path.join(out, "snapshots"))
+    n = chosen.count()
+    manifest = chosen.groupBy().agg(F.sort_array(F.collect_list(F.struct("rank", "video_id"))).alias("m")).select(
+        cohort_id.alias("cohort_id"), F.lit(as_of).cast("timestamp").alias("created_at"),
+        F.transform("m", lambda x: x["video_id"]).alias("video_ids"),
+        F.array(F.struct(F.lit("hour_0").alias("timepoint"), F.lit(latest).cast("timestamp").alias("collected_at"),
+                         F.lit(n).cast("bigint").alias("count"))).alias("collections"))
+    manifest.write.mode("append").parquet(os.path.join(out, "cohorts"))
+    return chosen.select(cohort_id.alias("cohort_id"), "video_id", "feed_position", "upload_timestamp", "rank")
+
+
+def cohort_collect(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build every cohort's snapshots at each logged collection from raw
+    observations; writes the snapshots (one partition per cohort and
+    timepoint, replaced), the members found missing and the collection log."""
+    use_utc(spark)
+    cohorts = tables.cohorts(spark, root)
+    chosen = C.collect(cohorts, tables.observations(spark, root)).persist()
+    out = out or new_work_dir(spark, "collect")
+    flat = C.flatten_collected(chosen)
+    (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("cohort_id", "timepoint").parquet(os.path.join(out, "snapshots")))
+    C.missing_members(cohorts, chosen).write.mode("overwrite").parquet(os.path.join(out, "missing"))
+    log = C.collection_log(cohorts).select("cohort_id", "timepoint", "collected_at").join(
+        chosen.groupBy("cohort_id", "timepoint").agg(F.count(F.lit(1)).alias("rows")),
+        ["cohort_id", "timepoint"], "left").select(
+        "cohort_id", "timepoint", "collected_at", F.coalesce("rows", F.lit(0)).cast("bigint").alias("count"))
+    log.write.mode("overwrite").parquet(os.path.join(out, "collections"))
+    return flat.select("cohort_id", "timepoint", "video_id", "collection_timestamp", "views", "likes",
+                       "comments_count", "shares", "saves")
+
+
+def cohort_status(spark: SparkSession, root: str) -> DataFrame:
+    """Progress of every cohort."""
+    return C.status(tables.cohorts(spark, root))
+
+
+def pending_timepoints(spark: SparkSession, root: str) -> DataFrame:
+    """Timepoints each cohort still has to collect and the active cohort."""
+    return C.pending(tables.cohorts(spark, root))
+
+
+def cohort_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Manifests as a membership table; the collection log is written."""
+    use_utc(spark)
+    cohorts = tables.cohorts(spark, root)
+    C.collection_log(cohorts).write.mode("overwrite").parquet(
+        out or os.path.join(new_work_dir(spark, "members"), "collections"))
+    return C.members(cohorts)
+
+
+def series_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: tracked videos, complete videos and stored rows."""
+    return C.series_summary(tables.snapshots(spark, root))
+
+
+def combine_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cohorts, videos and rows over all series."""
+    return C.combine(tables.snapshots(spark, root))
+
+
+def horizon_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """hour_1 signals of each video joined by key to its hour_24 views."""
+    use_utc(spark)
+    return C.horizon_pairs(tables.snapshots(spark, root))
+
+
+def series_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Flags for falling views, missing timepoints, unknown upload and age mismatch."""
+    use_utc(spark)
+    return C.series_quality(tables.snapshots(spark, root))
+
+
+def video_series_growth(spark: SparkSession, root: str) -> DataFrame:
+    """First and last views, gain, snapshots, peak velocity and mean engagement per video."""
+    use_utc(spark)
+    return C.series_growth(tables.snapshots(spark, root))
+
+
+def attach_comment_stats(spark: SparkSession, root: str, always: bool = False) -> DataFrame:
+    """Collected snapshots with the comment statistics of each video."""
+    use_utc(spark)
+    cohorts = tables.cohorts(spark, root)
+    chosen = C.collect(cohorts, tables.observations(spark, root))
+    parsed = I.parse_bodies(tables.responses(spark, root).where(F.col("kind") == "comments"))
+    stats = R.comment_stats(I.feed_elements(parsed))
+    return C.attach_comment_stats(chosen.select("cohort_id", "timepoint", "video_id"), stats, always)
+
+
 # Reference SQL (DuckDB) for the deduplicated series with velocities.
 VELOCITY_SERIES_SQL = """
 WITH s AS (
@@ -70,3 +195,92 @@ FROM ({VELOCITY_SERIES_SQL})
 ORDER BY views_velocity DESC NULLS LAST, cohort_id, video_id, ord
 LIMIT 20
 """
+
+# Reference SQL (DuckDB) of cohort_status.
+COHORT_STATUS_SQL = """
+WITH c AS (SELECT *, list_transform(collections, lambda x: x.timepoint) AS tps FROM cohorts)
+SELECT cohort_id, len(list_distinct(list_filter(video_ids, lambda x: x IS NOT NULL)))::BIGINT AS videos,
+       list_contains(tps, 'hour_0') AS has_hour_0, list_contains(tps, 'hour_1') AS has_hour_1,
+       list_contains(tps, 'hour_6') AS has_hour_6, list_contains(tps, 'hour_24') AS has_hour_24,
+       list_contains(tps, 'hour_48') AS has_hour_48,
+       (list_contains(tps, 'hour_0')::INT + list_contains(tps, 'hour_1')::INT + list_contains(tps, 'hour_6')::INT
+        + list_contains(tps, 'hour_24')::INT + list_contains(tps, 'hour_48')::INT)::INT AS done,
+       CASE WHEN NOT list_contains(tps, 'hour_0') THEN 'hour_0' WHEN NOT list_contains(tps, 'hour_1') THEN 'hour_1'
+            WHEN NOT list_contains(tps, 'hour_6') THEN 'hour_6' WHEN NOT list_contains(tps, 'hour_24') THEN 'hour_24'
+            WHEN NOT list_contains(tps, 'hour_48') THEN 'hour_48' ELSE 'export' END AS next_step
+FROM c
+"""
+
+# Reference SQL (DuckDB) of pending_timepoints.
+PENDING_TIMEPOINTS_SQL = """
+WITH c AS (SELECT cohort_id, list_transform(collections, lambda x: x.timepoint) AS tps FROM cohorts),
+p AS (SELECT cohort_id, tps, list_filter(['hour_1', 'hour_6', 'hour_24', 'hour_48'], lambda t: NOT list_contains(tps, t)) AS pending FROM c),
+a AS (SELECT max(cohort_id) AS active FROM c WHERE NOT list_contains(tps, 'hour_48'))
+SELECT cohort_id, pending, pending[1] AS next_timepoint, coalesce(cohort_id = active, false) AS is_active FROM p, a
+"""
+
+# Reference SQL (DuckDB) of cohort_members.
+COHORT_MEMBERS_SQL = """
+WITH e AS (SELECT cohort_id, len(collections) AS nc, unnest(video_ids) AS video_id,
+                  generate_subscripts(video_ids, 1) - 1 AS pos FROM cohorts)
+SELECT cohort_id, video_id, min(pos)::INT AS position, count(*)::INT AS occurrences,
+       any_value(nc)::INT AS collections_logged
+FROM e WHERE video_id IS NOT NULL GROUP BY cohort_id, video_id
+"""
+
+# Reference SQL (DuckDB) of series_summary.
+SERIES_SUMMARY_SQL = """
+WITH v AS (SELECT cohort_id, video_id,
+                  count(DISTINCT timepoint) FILTER (WHERE timepoint IN ('hour_0','hour_1','hour_6','hour_24','hour_48')) AS tps,
+                  count(*) AS n FROM snapshots GROUP BY cohort_id, video_id)
+SELECT cohort_id, count(*) AS videos, count(*) FILTER (WHERE tps = 5) AS complete_videos, sum(n)::BIGINT AS rows
+FROM v GROUP BY cohort_id
+"""
+
+# Reference SQL (DuckDB) of combine_cohorts.
+COMBINE_COHORTS_SQL = """
+WITH v AS (SELECT video_id, count(DISTINCT cohort_id) AS c FROM snapshots GROUP BY video_id)
+SELECT (SELECT count(DISTINCT cohort_id) FROM snapshots) AS cohorts, (SELECT count(*) FROM v) AS videos,
+       (SELECT count(*) FROM snapshots) AS rows, (SELECT count(*) FROM v WHERE c >= 2) AS multi_cohort_videos
+"""
+
+# Reference SQL (DuckDB) of horizon_pairs.
+HORIZON_PAIRS_SQL = f"""
+WITH s AS ({VELOCITY_SERIES_SQL})
+SELECT e.cohort_id, e.video_id, e.views, e.likes, e.engagement_rate, e.views_velocity,
+       e.creator_follower_count, e.creator_verified, e.video_duration, l.views AS views_24
+FROM s e JOIN s l ON e.cohort_id = l.cohort_id AND e.video_id = l.video_id
+WHERE e.timepoint = 'hour_1' AND l.timepoint = 'hour_24'
+"""
+
+# Reference SQL (DuckDB) of video_series_growth.
+VIDEO_SERIES_GROWTH_SQL = f"""
+WITH s AS ({VELOCITY_SERIES_SQL})
+SELECT cohort_id, video_id,
+       arg_min(views, (hours_since_upload IS NULL, hours_since_upload, coalesce(ord, 99))) AS first_views,
+       arg_max(views, (hours_since_upload IS NULL, hours_since_upload, coalesce(ord, 99))) AS last_views,
+       arg_max(views, (hours_since_upload IS NULL, hours_since_upload, coalesce(ord, 99)))
+         - arg_min(views, (hours_since_upload IS NULL, hours_since_upload, coalesce(ord, 99))) AS views_gained,
+       count(DISTINCT timepoint)::INT AS snapshots, max(views_velocity) AS max_views_velocity,
+       avg(engagement_rate) AS mean_engagement_rate
+FROM s GROUP BY cohort_id, video_id
+"""
+
+# Reference SQL (DuckDB) of series_quality.
+SERIES_QUALITY_SQL = """
+WITH s AS (
+  SELECT *, list_position(['hour_0','hour_1','hour_6','hour_24','hour_48'], timepoint) AS ord
+  FROM snapshots
+  QUALIFY row_number() OVER (PARTITION BY cohort_id, video_id, timepoint
+                             ORDER BY collection_timestamp NULLS LAST, views NULLS LAST, likes NULLS LAST) = 1
+), l AS (
+  SELECT *, lag(views) OVER (PARTITION BY cohort_id, video_id ORDER BY ord NULLS LAST, timepoint) AS pv FROM s
+), c AS (SELECT cohort_id, list(DISTINCT timepoint) AS alltp FROM s GROUP BY cohort_id)
+SELECT l.cohort_id, video_id,
+       coalesce(bool_or(views < pv), false) AS falling_views,
+       len(list_filter(any_value(alltp), lambda t: NOT list_contains(list(timepoint), t)))::INT AS missing_timepoints,
+       coalesce(bool_or(upload_timestamp = 0 OR hours_since_upload IS NULL), false) AS missing_upload,
+       coalesce(bool_or(upload_timestamp <> 0 AND hours_since_upload IS NOT NULL
+                        AND abs(hours_since_upload - (epoch_us(collection_timestamp) / 1e6 - upload_timestamp) / 3600.0) > 0.01), false) AS age_mismatch
+FROM l JOIN c USING (cohort_id) GROUP BY l.cohort_id, video_id
+"""
