@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -49,21 +50,19 @@ def _is_local(spark: SparkSession) -> bool:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and side outputs.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
-    local session without it gets a fresh temporary folder, which also becomes
-    its checkpoint folder. A cluster session without it is an error: a
-    machine-local folder would not survive the loss of an executor.
+    Reads ``spark.checkpoint.dir`` from the session's configuration, then the
+    context's checkpoint folder. Only a local session without either gets a
+    fresh temporary folder, which also becomes its checkpoint folder. A
+    cluster session without it is an error: a machine-local folder would not
+    survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="clipmetrics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clipmetrics-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
