@@ -377,3 +377,117 @@ def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     same = close("log_score", "r_log") & F.coalesce(F.col("viral_tier") == F.col("r_tier"), F.lit(False)) & close(
         "tier_confidence", "r_conf")
     return j.select("request_id", "item", "log_score", F.col("r_log").alias("reloaded_log_score"), same.alias("same"))
+
+
+# ---------------------------------------------------------------------------
+# Text models.
+
+def text_bundle_root(spark: SparkSession, root: str) -> str:
+    return os.path.join(bundle_root(spark, root), "text")
+
+
+def _text_splits(spark: SparkSession, root: str):
+    from clipmetrics.operators import text as TX
+    use_utc(spark)
+    rows, lo, hi = TX.split_and_label(tables.posts(spark, root))
+    return rows.persist(), lo, hi
+
+
+def train_text_models(spark: SparkSession, root: str, powers=(0.0, 0.5, 1.0), regs=(1.0, 10.0, 100.0)):
+    """Fit the regression and classification text pipelines on train.
+
+    The regressor's ridge strength is chosen on validation by MAE, the
+    classifier's class-weight strength by macro F1. Returns (regressor,
+    classifier, rows, (low, mega, power), metrics rows)."""
+    from clipmetrics.operators import text as TX
+    rows, lo, hi = _text_splits(spark, root)
+    train = rows.where(F.col("split") == "train").withColumn("tier_code_d", F.col("tier_code").cast("double"))
+    val = rows.where(F.col("split") == "val")
+    centre = train.approxQuantile("virality_score_log", [0.5], 0.0)[0]
+    resid = TX.with_residual(train, centre)
+    reg = None
+    for strength in regs:
+        model = TX.text_pipeline("regression", centre=centre, reg=strength).fit(resid)
+        mae = M.regression_metrics(model.transform(val), "virality_score_log", "log_pred", []).first()["mae"]
+        if reg is None or mae < reg[0]:
+            reg = (mae, model)
+    reg = reg[1]
+    best = None
+    for power in powers:
+        clf = TX.text_pipeline("classification").fit(TX.class_weights(train, power))
+        f1 = M.classification_metrics(TX.classify(clf, val), "viral_tier", "predicted_tier", []).first()["macro_f1"]
+        if best is None or f1 > best[0]:
+            best = (f1, power, clf)
+    clf = best[2]
+    part = rows.where(F.col("split").isin("val", "test"))
+    metrics = []
+    r = reg.transform(part)
+    for m in M.regression_metrics(r, "virality_score_log", "log_pred", ["split"]).collect():
+        metrics.append(("regression", m["split"], m["mae"], m["rmse"], m["r2"], None, None))
+    c = TX.classify(clf, part)
+    for m in M.classification_metrics(c, "viral_tier", "predicted_tier", ["split"]).collect():
+        metrics.append(("classification", m["split"], None, None, None, m["accuracy"], m["macro_f1"]))
+    return reg, clf, rows, (lo, hi, best[1]), metrics
+
+
+TEXT_METRICS_SCHEMA = ("task string, split string, mae double, rmse double, r2 double, "
+                       "accuracy double, macro_f1 double")
+
+
+def train_text_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train the text models, save them with their class order, write the
+    featurised corpus by split, and return metrics per task and split."""
+    reg, clf, rows, (lo, hi, power), metrics = train_text_models(spark, root)
+    run = os.path.join(text_bundle_root(spark, root), new_run_id())
+    reg.write().overwrite().save(os.path.join(run, "regressor"))
+    clf.write().overwrite().save(os.path.join(run, "classifier"))
+    spark.createDataFrame([(json.dumps({"classes": FE.CLASSES, "low_threshold": lo, "mega_threshold": hi,
+                                        "class_weight_power": power}),)], "meta string") \
+        .write.mode("overwrite").json(os.path.join(run, "meta"))
+    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").json(os.path.join(run, "_complete"))
+    corpus = reg.stages[2].transform(reg.stages[1].transform(reg.stages[0].transform(rows)))
+    corpus.select("post_id", "split", "text_input", "text_features", "virality_score_log", "viral_tier") \
+        .write.mode("overwrite").partitionBy("split").parquet(out or os.path.join(run, "corpus"))
+    return spark.createDataFrame(metrics, TEXT_METRICS_SCHEMA)
+
+
+def _latest_text_models(spark: SparkSession, root: str):
+    from pyspark.ml import PipelineModel
+    troot = text_bundle_root(spark, root)
+    runs = list_runs(spark, troot)
+    if not runs:
+        train_text_model(spark, root)
+        runs = list_runs(spark, troot)
+    run = os.path.join(troot, runs[-1])
+    return PipelineModel.load(os.path.join(run, "regressor")), PipelineModel.load(os.path.join(run, "classifier"))
+
+
+def score_text(spark: SparkSession, root: str) -> DataFrame:
+    """Score the hook and caption of every post with non-empty text."""
+    from clipmetrics.operators import text as TX
+    from clipmetrics.functions import engagement as EN
+    use_utc(spark)
+    reg, clf = _latest_text_models(spark, root)
+    posts = tables.posts(spark, root).select("post_id", EN.model_text().alias("text_input")).where(
+        F.col("text_input") != " [SEP] ").withColumn("tier_code", F.lit(0))
+    scored = reg.transform(posts).drop("_words", "_tf", "text_features", "_adj")
+    out = TX.classify(clf, scored)
+    return out.select("post_id", F.col("log_pred").alias("log_score"), F.expm1("log_pred").alias("virality_score"),
+                      F.col("predicted_tier").alias("viral_tier"), *[F.col(f"p_{c}") for c in FE.CLASSES],
+                      "tier_confidence")
+
+
+def prepare_text_dataset(spark: SparkSession, root: str, tokenizer_file: str | None = None,
+                         max_length: int = 256, out: str | None = None) -> DataFrame:
+    """Tokenised corpus for a transformer: ids and masks padded to
+    ``max_length``, both labels and the split; written by split."""
+    from clipmetrics.operators import text as TX
+    rows, _, _ = _text_splits(spark, root)
+    rows = rows.select("post_id", "split", "text_input", "virality_score_log", "viral_tier",
+                       F.col("tier_code").alias("label_class"))
+    tok = tokenizer_file or TX.default_tokenizer_file()
+    if tok is None:
+        raise RuntimeError("no tokenizer file given and none installed")
+    corpus = TX.tokenised_corpus(rows, tok, max_length).persist()
+    corpus.write.mode("overwrite").partitionBy("split").parquet(out or os.path.join(new_work_dir(spark, "corpus"), "data"))
+    return corpus

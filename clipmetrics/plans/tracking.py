@@ -284,3 +284,41 @@ SELECT l.cohort_id, video_id,
                         AND abs(hours_since_upload - (epoch_us(collection_timestamp) / 1e6 - upload_timestamp) / 3600.0) > 0.01), false) AS age_mismatch
 FROM l JOIN c USING (cohort_id) GROUP BY l.cohort_id, video_id
 """
+
+
+def train_growth_model(spark: SparkSession, root: str, test_share: float = 0.2,
+                       out: str | None = None) -> DataFrame:
+    """Learn hour_24 views from the hour_1 state of tracked videos.
+
+    The model is a boosted-tree regressor with absolute loss on the view gain
+    (hour_24 views minus hour_1 views); a prediction is hour_1 views plus the
+    predicted gain. Absolute loss fits the median gain, which keeps the few
+    series that stall or reset from dragging every prediction, and a video
+    without measured velocity is predicted to hold its views. Cohorts among
+    the last ``test_share`` of distinct cohort ids (text order, rounded down,
+    at least one) are held out. Saves the fitted model and returns row count,
+    MAE and R-squared of predicted hour_24 views per split.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    from clipmetrics.operators import models as Mo
+    use_utc(spark)
+    pairs = C.horizon_pairs(tables.snapshots(spark, root)).withColumn(
+        "creator_verified", F.col("creator_verified").cast("int"))
+    ids = pairs.select("cohort_id").distinct()
+    n_test = max(1, int(ids.count() * test_share))
+    # Top-k of the ids, merged from per-partition top-k: no full id list on the driver.
+    first_test = ids.orderBy(F.col("cohort_id").desc()).limit(n_test).agg(F.min("cohort_id")).first()[0]
+    feats = ["views", "likes", "engagement_rate", "views_velocity", "creator_follower_count",
+             "creator_verified", "video_duration"]
+    data = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(
+        pairs.select("*", F.when(F.col("cohort_id") >= F.lit(first_test), "test").otherwise("train").alias("split"),
+                     (F.col("views_24") - F.col("views")).cast("double").alias("gain"))).persist()
+    model = GBTRegressor(featuresCol="features", labelCol="gain", lossType="absolute", maxIter=60, maxDepth=2,
+                         seed=42).fit(data.where(F.col("split") == "train"))
+    model.write().overwrite().save(out or os.path.join(new_work_dir(spark, "growth"), "model"))
+    pred = model.transform(data).select(
+        "split", F.col("views_24").cast("double").alias("t"), (F.col("views") + F.col("prediction")).alias("p"))
+    m = Mo.regression_metrics(pred, "t", "p", ["split"])
+    return m.select("split", "rows", "mae", "r2")
