@@ -76,6 +76,13 @@ def save_bundle(b: Bundle, root: str) -> str:
     return path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def list_runs(spark: SparkSession, root: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -106,7 +113,11 @@ def load_bundle(spark: SparkSession, root: str, run_id: str | None = None) -> Bu
         parts = [LOADERS[kind].load(os.path.join(path, "models", kind, str(i))) for i in range(info["parts"])]
         models[kind] = M.Fitted(kind, info["params"], parts, info["rounds"])
     enc = spark.read.parquet(os.path.join(path, "encoding"))
-    return Bundle(run_id, state, enc, models, meta["winners"])
+    trials = ([r.asDict() for r in spark.read.parquet(os.path.join(path, "trials")).collect()]
+              if _exists(spark, os.path.join(path, "trials")) else [])
+    metrics = ([tuple(r) for r in spark.read.parquet(os.path.join(path, "metrics")).collect()]
+               if _exists(spark, os.path.join(path, "metrics")) else [])
+    return Bundle(run_id, state, enc, models, meta["winners"], trials, metrics)
 
 
 # ---------------------------------------------------------------------------
@@ -157,13 +168,26 @@ def evaluate(fitted: dict, data: DataFrame, splits=("val", "test")) -> list[tupl
     return [tuple(r) for r in rows], winners
 
 
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """Repartition to about ``ROWS_PER_TRAINING_PARTITION`` rows per partition.
+
+    Tree learners run several jobs per round, each with one task per
+    partition; on small inputs the task overhead dominates, on large ones
+    the partitions keep every core busy."""
+    return df.repartition(max(1, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+
+
 def train_all(spark: SparkSession, root: str, trials: dict | None = None, seed: int = SEED,
               kinds: list[str] | None = None) -> Bundle:
     """Tune, refit and compare the four models; returns an unsaved bundle."""
     trials = trials or TRIALS
     data, state, enc = prepared(spark, root)
-    train = _with_class_weights(data.where(F.col("split") == "train")).persist()
-    val = data.where(F.col("split") == "val").withColumn("weight", F.lit(1.0)).persist()
+    counts = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    train = _sized(_with_class_weights(data.where(F.col("split") == "train")), counts.get("train", 0)).persist()
+    val = _sized(data.where(F.col("split") == "val").withColumn("weight", F.lit(1.0)), counts.get("val", 0)).persist()
     fitted, trial_rows = {}, []
     for kind in kinds or M.MODEL_KINDS:
         rows, f = M.tune(kind, train, val, trials[kind], seed)
@@ -213,7 +237,7 @@ def tune_models(spark: SparkSession, root: str) -> DataFrame:
     """The trials table of the seeded search for all four models."""
     broot = bundle_root(spark, root)
     runs = list_runs(spark, broot)
-    if runs and os.path.exists(os.path.join(broot, runs[-1], "trials")):
+    if runs and _exists(spark, os.path.join(broot, runs[-1], "trials")):
         return spark.read.parquet(os.path.join(broot, runs[-1], "trials")).select(
             "model", F.col("trial").cast("int"), "params", "val_metric", "best")
     b = train_all(spark, root)
@@ -356,9 +380,14 @@ def batch_score_requests(spark: SparkSession, root: str, out: str | None = None)
 
 
 def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Train, save, reload in a separate session and score both ways."""
+    """Save the trained bundle under a new run id, reload the latest run in a
+    separate session and score the requests both ways.
+
+    The bundle is the latest one trained from this input (training one when
+    there is none), so checking persistence does not refit every model."""
     use_utc(spark)
-    b = train_all(spark, root)
+    b = latest_or_train(spark, root)
+    b.run_id = new_run_id()
     broot = bundle_root(spark, root)
     save_bundle(b, broot)
     fresh = spark.newSession()
