@@ -25,7 +25,7 @@ from clipmetrics.operators import features as FE
 from clipmetrics.operators import models as M
 from clipmetrics.operators import profile as P
 from clipmetrics.operators import requests as RQ
-from clipmetrics.session import new_work_dir, use_utc, work_root
+from clipmetrics.session import new_work_dir, path_exists, use_utc, work_root
 from clipmetrics.sources import tables
 
 # Trials per model kind in the seeded search (the space allows up to 50).
@@ -76,13 +76,6 @@ def save_bundle(b: Bundle, root: str) -> str:
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def list_runs(spark: SparkSession, root: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -114,9 +107,9 @@ def load_bundle(spark: SparkSession, root: str, run_id: str | None = None) -> Bu
         models[kind] = M.Fitted(kind, info["params"], parts, info["rounds"])
     enc = spark.read.parquet(os.path.join(path, "encoding"))
     trials = ([r.asDict() for r in spark.read.parquet(os.path.join(path, "trials")).collect()]
-              if _exists(spark, os.path.join(path, "trials")) else [])
+              if path_exists(spark, os.path.join(path, "trials")) else [])
     metrics = ([tuple(r) for r in spark.read.parquet(os.path.join(path, "metrics")).collect()]
-               if _exists(spark, os.path.join(path, "metrics")) else [])
+               if path_exists(spark, os.path.join(path, "metrics")) else [])
     return Bundle(run_id, state, enc, models, meta["winners"], trials, metrics)
 
 
@@ -237,7 +230,7 @@ def tune_models(spark: SparkSession, root: str) -> DataFrame:
     """The trials table of the seeded search for all four models."""
     broot = bundle_root(spark, root)
     runs = list_runs(spark, broot)
-    if runs and _exists(spark, os.path.join(broot, runs[-1], "trials")):
+    if runs and path_exists(spark, os.path.join(broot, runs[-1], "trials")):
         return spark.read.parquet(os.path.join(broot, runs[-1], "trials")).select(
             "model", F.col("trial").cast("int"), "params", "val_metric", "best")
     b = train_all(spark, root)
