@@ -7,12 +7,15 @@ raw observations. Manifests, snapshots and the collection log are tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipmetrics.functions import payload as J
+from clipmetrics.functions.quantiles import percentiles
 from clipmetrics.operators import ingest as I
-from clipmetrics.operators.series import SCHEDULE, SERIES_KEYS, timepoint_ordinal, velocity_series
+from clipmetrics.operators.series import (SCHEDULE, SERIES_KEYS, one_per_timepoint, timepoint_ordinal,
+                                          velocity_series)
 
 COLLECTION_WINDOW_HOURS = 1
 
@@ -218,3 +221,65 @@ def series_growth(snapshots: DataFrame) -> DataFrame:
     return g.select(*SERIES_KEYS, "first_views", "last_views",
                     (F.col("last_views") - F.col("first_views")).alias("views_gained"),
                     "snapshots", "max_views_velocity", "mean_engagement_rate")
+
+
+# Cohort reports.
+
+def _wide(long: DataFrame, keys: list[str], names: dict[float, str]) -> DataFrame:
+    """Long (keys..., p, value) percentiles to one column per fraction."""
+    return long.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in names.items()])
+
+
+def timepoint_curve(snapshots: DataFrame) -> DataFrame:
+    """Per cohort and scheduled timepoint: members seen, quartiles of views,
+    mean and median engagement rate, from one row per (video, timepoint).
+
+    Quartiles are exact and interpolated; a cohort holding a third of all
+    rows is handled by the bracketed percentile path, never by one buffer.
+    """
+    keys = ["cohort_id", "timepoint"]
+    # Read by three aggregates and two size checks: kept once, spilling to disk.
+    s = one_per_timepoint(snapshots).where(F.col("timepoint").isin(*SCHEDULE)).select(
+        *keys, "views", "engagement_rate").persist(StorageLevel.MEMORY_AND_DISK)
+    base = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("videos"),
+                                F.avg("engagement_rate").alias("mean_engagement_rate"))
+    views = _wide(percentiles(s, "views", [0.25, 0.5, 0.75], keys), keys,
+                  {0.25: "views_p25", 0.5: "views_median", 0.75: "views_p75"})
+    rate = _wide(percentiles(s, "engagement_rate", [0.5], keys), keys, {0.5: "median_engagement_rate"})
+    return base.join(views, keys, "left").join(rate, keys, "left").select(
+        *keys, timepoint_ordinal().alias("timepoint_order"), "videos", "views_p25", "views_median",
+        "views_p75", "mean_engagement_rate", "median_engagement_rate")
+
+
+def creator_growth(snapshots: DataFrame, early: str = "hour_1", late: str = "hour_24") -> DataFrame:
+    """Per creator: tracked series and videos, and how views grew between two
+    timepoints over the series that have both.
+
+    A series is one video in one cohort; its creator is the last non-empty
+    username along the schedule (null when never known, kept as its own
+    group). The gain is late minus early views; a series stalls when the
+    gain is not positive. Median gain is exact and interpolated.
+    """
+    s = one_per_timepoint(snapshots)
+    name = F.nullif(F.col("creator_username"), F.lit(""))
+    per_series = s.groupBy(*SERIES_KEYS).agg(
+        F.max(F.struct(name.isNotNull().alias("k"), timepoint_ordinal().alias("o"),
+                       name.alias("n")))["n"].alias("creator_username"),
+        F.max(F.when(F.col("timepoint") == early, F.col("views"))).alias("_e"),
+        F.max(F.when(F.col("timepoint") == late, F.col("views"))).alias("_l"))
+    gain = F.when(F.col("_e").isNotNull() & F.col("_l").isNotNull(), F.col("_l") - F.col("_e"))
+    per_series = per_series.select("creator_username", "video_id", gain.alias("view_gain")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    base = per_series.groupBy("creator_username").agg(
+        F.count(F.lit(1)).alias("tracked_series"),
+        F.count_distinct("video_id").alias("videos"),
+        F.count("view_gain").alias("paired_series"),
+        F.avg("view_gain").alias("mean_view_gain"),
+        F.try_divide(F.count_if(F.col("view_gain") <= 0), F.count("view_gain")).alias("stalled_share"))
+    med = _wide(percentiles(per_series, "view_gain", [0.5], ["creator_username"]),
+                ["creator_username"], {0.5: "median_view_gain"})
+    # The null creator is a group of its own, so the join must match nulls.
+    joined = base.join(med, base["creator_username"].eqNullSafe(med["creator_username"]), "left")
+    return joined.select(base["creator_username"], "tracked_series", "videos", "paired_series",
+                         "median_view_gain", "mean_view_gain", "stalled_share")

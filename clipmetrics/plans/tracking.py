@@ -149,6 +149,18 @@ def video_series_growth(spark: SparkSession, root: str) -> DataFrame:
     return C.series_growth(tables.snapshots(spark, root))
 
 
+def cohort_timepoint_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort and timepoint: videos, view quartiles and engagement rate."""
+    use_utc(spark)
+    return C.timepoint_curve(tables.snapshots(spark, root))
+
+
+def creator_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per creator: tracked series, hour_1 to hour_24 view gain and stalled share."""
+    use_utc(spark)
+    return C.creator_growth(tables.snapshots(spark, root))
+
+
 def attach_comment_stats(spark: SparkSession, root: str, always: bool = False) -> DataFrame:
     """Collected snapshots with the comment statistics of each video."""
     use_utc(spark)
@@ -266,6 +278,44 @@ SELECT cohort_id, video_id,
 FROM s GROUP BY cohort_id, video_id
 """
 
+# One row per (cohort, video, timepoint), the earliest collection, with the
+# 0-based schedule position.
+_ONE_PER_TIMEPOINT_SQL = """
+SELECT *, list_position(['hour_0','hour_1','hour_6','hour_24','hour_48'], timepoint) - 1 AS ord
+FROM snapshots
+QUALIFY row_number() OVER (PARTITION BY cohort_id, video_id, timepoint
+                           ORDER BY collection_timestamp NULLS LAST, views NULLS LAST, likes NULLS LAST) = 1
+"""
+
+# Reference SQL (DuckDB) of cohort_timepoint_curve.
+COHORT_TIMEPOINT_CURVE_SQL = f"""
+WITH s AS ({_ONE_PER_TIMEPOINT_SQL})
+SELECT cohort_id, timepoint, ord::INT AS timepoint_order, count(*) AS videos,
+       quantile_cont(views, 0.25) AS views_p25, quantile_cont(views, 0.5) AS views_median,
+       quantile_cont(views, 0.75) AS views_p75, avg(engagement_rate) AS mean_engagement_rate,
+       quantile_cont(engagement_rate, 0.5) AS median_engagement_rate
+FROM s WHERE ord IS NOT NULL GROUP BY cohort_id, timepoint, ord
+"""
+
+# Reference SQL (DuckDB) of creator_growth.
+CREATOR_GROWTH_SQL = f"""
+WITH s AS ({_ONE_PER_TIMEPOINT_SQL}),
+per AS (
+  SELECT cohort_id, video_id,
+         arg_max(nullif(creator_username, ''),
+                 (nullif(creator_username, '') IS NOT NULL, coalesce(ord, -1), nullif(creator_username, '')))
+           AS creator_username,
+         max(views) FILTER (WHERE timepoint = 'hour_24') - max(views) FILTER (WHERE timepoint = 'hour_1') AS view_gain
+  FROM s GROUP BY cohort_id, video_id
+)
+SELECT creator_username, count(*) AS tracked_series, count(DISTINCT video_id) AS videos,
+       count(view_gain) AS paired_series, quantile_cont(view_gain, 0.5) AS median_view_gain,
+       avg(view_gain) AS mean_view_gain,
+       CASE WHEN count(view_gain) > 0 THEN count_if(view_gain <= 0) / count(view_gain) END AS stalled_share
+FROM per GROUP BY creator_username
+"""
+
+
 # Reference SQL (DuckDB) of series_quality.
 SERIES_QUALITY_SQL = """
 WITH s AS (

@@ -16,6 +16,8 @@ CASES = [
     (Q.horizon_pairs, Q.HORIZON_PAIRS_SQL, ["cohort_id", "video_id"]),
     (Q.video_series_growth, Q.VIDEO_SERIES_GROWTH_SQL, ["cohort_id", "video_id"]),
     (Q.series_quality, Q.SERIES_QUALITY_SQL, ["cohort_id", "video_id"]),
+    (Q.cohort_timepoint_curve, Q.COHORT_TIMEPOINT_CURVE_SQL, ["cohort_id", "timepoint"]),
+    (Q.creator_growth, Q.CREATOR_GROWTH_SQL, ["creator_username"]),
 ]
 
 
