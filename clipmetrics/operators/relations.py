@@ -8,9 +8,12 @@ at most ``cursor+count`` rows per map task, not its whole feed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipmetrics.functions.engagement import engagement_rate
+from clipmetrics.functions.quantiles import BUFFER_LIMIT, percentiles
 from clipmetrics.operators.ingest import PASS_KEYS
 
 
@@ -119,3 +122,29 @@ def comment_stats(elements: DataFrame, sample: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("comments_sampled")).select(
         "video_id", F.substr(F.col("top.text"), F.lit(1), F.lit(100)).alias("top_comment_text"),
         F.col("top.likes").alias("top_comment_likes"), "avg_comment_likes", "comments_sampled")
+
+
+def hashtag_performance(videos: DataFrame, bridge: DataFrame, hashtags: DataFrame,
+                        buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
+    """Per hashtag: bridged videos and how their latest state performs.
+
+    Each (video, hashtag) pair counts once. Views and engagement rate
+    ((likes + comments + shares) / views, null without views) are taken from
+    the latest state of each video; means skip nulls and the median of views
+    is exact and interpolated. A hashtag holding a third of all pairs is a
+    partial aggregate per map task, and its median takes the bracketed
+    percentile path rather than one buffer (above ``buffer_limit`` values).
+    """
+    pairs = bridge.select("hashtag_id", "video_id").distinct()
+    state = videos.select("video_id", "views", engagement_rate().alias("engagement_rate"))
+    rows = pairs.join(state, "video_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    base = rows.groupBy("hashtag_id").agg(
+        F.count(F.lit(1)).alias("videos"), F.count("views").alias("videos_with_views"),
+        F.sum("views").alias("total_views"), F.avg("views").alias("mean_views"),
+        F.avg("engagement_rate").alias("mean_engagement_rate"))
+    med = percentiles(rows, "views", [0.5], ["hashtag_id"], buffer_limit=buffer_limit).select(
+        "hashtag_id", F.col("value").alias("median_views"))
+    names = hashtags.select("hashtag_id", "name")
+    return base.join(med, "hashtag_id", "left").join(names, "hashtag_id", "left").select(
+        "hashtag_id", "name", "videos", "videos_with_views", "total_views", "mean_views", "median_views",
+        "mean_engagement_rate")

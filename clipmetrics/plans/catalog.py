@@ -227,3 +227,11 @@ def trending_sounds(spark: SparkSession, root: str, min_videos: int = 5) -> Data
               .agg(F.count(F.lit(1)).alias("videos")).where(F.col("videos") >= min_videos))
     return counts.join(cat.sounds.select("sound_id", "title"), "sound_id", "left").select(
         "sound_id", "title", "videos")
+
+
+def hashtag_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag: bridged videos, their total, mean and median views and mean
+    engagement rate in their latest state."""
+    cat = Catalog(spark, root)
+    hashtags, bridge = cat.hashtags_and_bridge
+    return R.hashtag_performance(cat.videos, bridge, hashtags)
