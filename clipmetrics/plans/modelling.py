@@ -316,11 +316,16 @@ def apply_features(spark: SparkSession, root: str) -> DataFrame:
     return cols.select("request_id", "item", *[f"{c}_scaled" for c in FE.NUMERIC_FEATURES], "subcategory_encoded")
 
 
+def predictions(b: Bundle, feats: DataFrame) -> DataFrame:
+    """Assembled rows with the winning regressor's ``log_pred`` and the winning
+    classifier's tier probabilities, ``predicted_tier`` and ``confidence``."""
+    reg = M.predict(b.models[b.winners.get("regression", "forest_regressor")], feats)
+    return M.predict(b.models[b.winners.get("classification", "forest_classifier")], reg)
+
+
 def score(b: Bundle, reqs: DataFrame) -> DataFrame:
     """Score valid request items with the bundle's winning models."""
-    feats = FE.assemble(RQ.feature_rows(reqs), b.state, b.encoding)
-    reg = M.predict(b.models[b.winners.get("regression", "forest_regressor")], feats)
-    out = M.predict(b.models[b.winners.get("classification", "forest_classifier")], reg)
+    out = predictions(b, FE.assemble(RQ.feature_rows(reqs), b.state, b.encoding))
     vs = F.expm1("log_pred")
     return out.select(
         "request_id", "item", F.col("log_pred").alias("log_score"), vs.alias("virality_score"),
@@ -372,6 +377,20 @@ def batch_score_requests(spark: SparkSession, root: str, out: str | None = None)
     return scored.select(*SCORE_COLUMNS)
 
 
+def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of arrival, the scored requests' mean predicted log score and
+    tier mix beside the training split's, scored by the same bundle: a shift
+    or a large tier distance means the requests no longer look like the posts
+    the models learned from."""
+    use_utc(spark)
+    b = latest_or_train(spark, root)
+    reqs = RQ.validate(RQ.unwrap(tables.score_requests(spark, root))).where("valid")
+    scored = predictions(b, FE.assemble(RQ.feature_rows(reqs), b.state, b.encoding))
+    rows, _, _ = FE.build_training_rows(tables.posts(spark, root), "train")
+    train = predictions(b, FE.assemble(rows.where(F.col("split") == "train"), b.state, b.encoding))
+    return M.score_drift(scored, train)
+
+
 def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Save the trained bundle under a new run id, reload the latest run in a
     separate session and score the requests both ways.
