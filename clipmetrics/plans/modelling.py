@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -181,9 +182,14 @@ def train_all(spark: SparkSession, root: str, trials: dict | None = None, seed:
     counts = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     train = _sized(_with_class_weights(data.where(F.col("split") == "train")), counts.get("train", 0)).persist()
     val = _sized(data.where(F.col("split") == "val").withColumn("weight", F.lit(1.0)), counts.get("val", 0)).persist()
+    # Each kind's search is seeded on its own, so the kinds are tuned on
+    # parallel driver threads: one kind's long sequential boosted refit then
+    # overlaps the others' trials instead of leaving the cluster idle.
+    kinds = kinds or M.MODEL_KINDS
+    with ThreadPoolExecutor(len(kinds)) as pool:
+        tuned = list(pool.map(lambda k: M.tune(k, train, val, trials[k], seed), kinds))
     fitted, trial_rows = {}, []
-    for kind in kinds or M.MODEL_KINDS:
-        rows, f = M.tune(kind, train, val, trials[kind], seed)
+    for kind, (rows, f) in zip(kinds, tuned):
         fitted[kind] = f
         trial_rows += rows
     metrics, winners = evaluate(fitted, data)
