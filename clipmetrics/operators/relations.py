@@ -124,6 +124,26 @@ def comment_stats(elements: DataFrame, sample: int = 20) -> DataFrame:
         F.col("top.likes").alias("top_comment_likes"), "avg_comment_likes", "comments_sampled")
 
 
+def _group_performance(rows: DataFrame, key: str, names: DataFrame, buffer_limit: int) -> DataFrame:
+    """Per ``key`` of (key, video_id, views, engagement_rate) rows: videos,
+    videos with views, total, mean and exact median views, mean engagement
+    rate, beside the name from ``names`` (key, name)."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    base = rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("videos"), F.count("views").alias("videos_with_views"),
+        F.sum("views").alias("total_views"), F.avg("views").alias("mean_views"),
+        F.avg("engagement_rate").alias("mean_engagement_rate"))
+    med = percentiles(rows, "views", [0.5], [key], buffer_limit=buffer_limit).select(
+        key, F.col("value").alias("median_views"))
+    return base.join(med, key, "left").join(names, key, "left").select(
+        key, "name", "videos", "videos_with_views", "total_views", "mean_views", "median_views",
+        "mean_engagement_rate")
+
+
+def _video_state(videos: DataFrame) -> DataFrame:
+    return videos.select("video_id", "views", engagement_rate().alias("engagement_rate"))
+
+
 def hashtag_performance(videos: DataFrame, bridge: DataFrame, hashtags: DataFrame,
                         buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
     """Per hashtag: bridged videos and how their latest state performs.
@@ -136,15 +156,16 @@ def hashtag_performance(videos: DataFrame, bridge: DataFrame, hashtags: DataFram
     percentile path rather than one buffer (above ``buffer_limit`` values).
     """
     pairs = bridge.select("hashtag_id", "video_id").distinct()
-    state = videos.select("video_id", "views", engagement_rate().alias("engagement_rate"))
-    rows = pairs.join(state, "video_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
-    base = rows.groupBy("hashtag_id").agg(
-        F.count(F.lit(1)).alias("videos"), F.count("views").alias("videos_with_views"),
-        F.sum("views").alias("total_views"), F.avg("views").alias("mean_views"),
-        F.avg("engagement_rate").alias("mean_engagement_rate"))
-    med = percentiles(rows, "views", [0.5], ["hashtag_id"], buffer_limit=buffer_limit).select(
-        "hashtag_id", F.col("value").alias("median_views"))
-    names = hashtags.select("hashtag_id", "name")
-    return base.join(med, "hashtag_id", "left").join(names, "hashtag_id", "left").select(
-        "hashtag_id", "name", "videos", "videos_with_views", "total_views", "mean_views", "median_views",
-        "mean_engagement_rate")
+    rows = pairs.join(_video_state(videos), "video_id", "left")
+    return _group_performance(rows, "hashtag_id", hashtags.select("hashtag_id", "name"), buffer_limit)
+
+
+def sound_performance(videos: DataFrame, sounds: DataFrame, buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
+    """Per sound: the videos whose latest state uses it and how they perform,
+    with the same figures as ``hashtag_performance``; the name is the sound's
+    title. Videos are one row each, so no pair needs deduplicating, and no
+    join is needed before the aggregate."""
+    rows = videos.where(F.col("sound_id").isNotNull()).select(
+        "sound_id", "video_id", "views", engagement_rate().alias("engagement_rate"))
+    names = sounds.select("sound_id", F.col("title").alias("name"))
+    return _group_performance(rows, "sound_id", names, buffer_limit)

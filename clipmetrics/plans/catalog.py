@@ -235,3 +235,10 @@ def hashtag_performance(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     hashtags, bridge = cat.hashtags_and_bridge
     return R.hashtag_performance(cat.videos, bridge, hashtags)
+
+
+def sound_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per sound: videos using it, their total, mean and median views and mean
+    engagement rate in their latest state, with the sound's title."""
+    cat = Catalog(spark, root)
+    return R.sound_performance(cat.videos, cat.sounds)

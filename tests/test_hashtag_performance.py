@@ -1,4 +1,4 @@
-"""Hashtag performance against a plain-Python version of the same rules."""
+"""Hashtag and sound performance against a plain-Python version of the same rules."""
 
 import math
 import os
@@ -14,10 +14,10 @@ def _median(xs):
     return statistics.median(xs) if xs else None
 
 
-def _expected(videos, bridge, hashtags):
+def _expected(videos, bridge, hashtags, key="hashtag_id"):
     state = {v["video_id"]: v for v in videos}
-    names = {h["hashtag_id"]: h["name"] for h in hashtags}
-    pairs = {(b["hashtag_id"], b["video_id"]) for b in bridge}
+    names = {h[key]: h["name"] for h in hashtags}
+    pairs = {(b[key], b["video_id"]) for b in bridge}
     out = {}
     for tag in {t for t, _ in pairs}:
         vids = [v for t, v in pairs if t == tag]
@@ -44,8 +44,8 @@ def _close(a, b):
     return a == b
 
 
-def _check(got_rows, expected):
-    got = {r["hashtag_id"]: r.asDict() for r in got_rows}
+def _check(got_rows, expected, key="hashtag_id"):
+    got = {r[key]: r.asDict() for r in got_rows}
     assert set(got) == set(expected)
     for tag, want in expected.items():
         for col, value in want.items():
@@ -97,3 +97,35 @@ def test_whole_tables(spark, data_dir, folder):
                          [r.asDict() for r in hashtags.select("hashtag_id", "name").collect()])
     assert expected
     _check(catalog.hashtag_performance(spark, root).collect(), expected)
+
+
+def test_sound_hand_built_rows(spark):
+    videos = [
+        dict(video_id="v1", sound_id="s1", views=100, likes=10, comments=5, shares=5),
+        dict(video_id="v2", sound_id="s1", views=None, likes=1, comments=1, shares=1),
+        dict(video_id="v3", sound_id="s1", views=50, likes=0, comments=0, shares=0),
+        dict(video_id="v4", sound_id=None, views=10, likes=1, comments=1, shares=1),   # no sound: not counted
+        dict(video_id="v5", sound_id="s2", views=0, likes=0, comments=0, shares=0),
+    ]
+    sounds = [dict(sound_id="s1", title="original sound"), dict(sound_id="s9", title="unused")]
+    vdf = spark.createDataFrame(
+        videos, "video_id string, sound_id string, views long, likes long, comments long, shares long")
+    sdf = spark.createDataFrame(sounds, "sound_id string, title string")
+    got = R.sound_performance(vdf, sdf).collect()
+    uses = [dict(sound_id=v["sound_id"], video_id=v["video_id"]) for v in videos if v["sound_id"]]
+    expected = _expected(videos, uses, [dict(sound_id=s["sound_id"], name=s["title"]) for s in sounds], "sound_id")
+    assert set(expected) == {"s1", "s2"} and expected["s1"]["median_views"] == 75
+    _check(got, expected, "sound_id")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sound_whole_tables(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    cat = catalog.Catalog(spark, root)
+    videos = [r.asDict() for r in cat.videos.select("video_id", "sound_id", "views", "likes", "comments",
+                                                     "shares").collect()]
+    uses = [dict(sound_id=v["sound_id"], video_id=v["video_id"]) for v in videos if v["sound_id"] is not None]
+    names = [dict(sound_id=r["sound_id"], name=r["title"]) for r in cat.sounds.select("sound_id", "title").collect()]
+    expected = _expected(videos, uses, names, "sound_id")
+    assert expected
+    _check(catalog.sound_performance(spark, root).collect(), expected, "sound_id")
