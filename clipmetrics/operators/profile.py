@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from clipmetrics.functions import engagement as E
 from clipmetrics.functions.quantiles import percentile_values, percentiles
+from clipmetrics.session import work_root
 
 PERCENTILES = [5, 10, 20, 25, 50, 75, 80, 90, 95, 99]
 TIERS = ["low_viral", "mega_viral", "viral"]  # alphabetical: codes 0, 1, 2
@@ -457,11 +458,16 @@ def chronological_index(df: DataFrame, ts: str, key: str) -> DataFrame:
     partition comes from ``monotonically_increasing_id``; the per-partition
     counts (one small number per partition) give each partition's offset. A
     heavily tied day is split across partitions by the key.
+
+    The numbered rows are checkpointed to the shared work folder before the
+    counts are taken: a partition recomputed after a lost executor could
+    otherwise number tied rows differently from the counts already used.
     """
+    work_root(df.sparkSession)
     ordered = (df.repartitionByRange(ts, key).sortWithinPartitions(ts, key)
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.select("*", F.shiftright("_mid", 33).alias("_part"),
-                             F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos")).persist()
+                             F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos")).checkpoint()
     counts = sorted((r["_part"], r["n"]) for r in
                     ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, run = {}, 0
