@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmetrics.llm import decontaminate, language, licenses, packing, pages, scoring
+from clipmetrics.llm import decontaminate, language, licenses, minhash, packing, pages, repeats, scoring
 from clipmetrics.llm.page_samples import labelled_pages
 
 
@@ -61,3 +61,14 @@ def find_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in each document."""
     found = table(spark, root, "documents").select("doc_id", licenses.detections(F.col("text")).alias("found")).select("doc_id", "found.*")
     return found.withColumn("base_labels", F.array_join("base_labels", ",")).withColumn("labels", F.array_join("labels", ","))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of each document."""
+    return minhash.near_duplicates(table(spark, root, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    found = repeats.remove_repeats(table(spark, root, "documents"), with_text=False)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")

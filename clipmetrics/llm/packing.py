@@ -12,7 +12,9 @@ among the pieces of its length, so the pieces themselves stay distributed.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +29,10 @@ from clipmetrics.session import new_work_dir
 CAPACITY = 4096
 END = 1
 #: Chunks of text whose ids a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_200_000
+#: Lower-case letters that Unicode normalisation leaves as they are, one character each.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")
 
 
 class ChunkTokenizer:
@@ -42,28 +47,42 @@ class ChunkTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        #: Letters as the vocabulary spells them. Words of these alone skip the tokenizer's slow clean-up.
+        self.letters = {ord(c): "".join(x for x, _ in spell(c)) for c in LETTERS}
         self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, chunks: list[str]) -> None:
-        stems = {}
+        known, rest = self.known, []
         for chunk in chunks:  # a word and the mark behind it are separate for the tokenizer; words repeat more often alone
-            stem = chunk[:-1] if chunk[-1] in ".,!?:;" and chunk[:-1].isalpha() else chunk
-            stems[chunk] = (stem.lower() if stem.isascii() and "<" not in stem else stem, chunk[len(stem) :])
-        new = list({part for pair in stems.values() for part in pair if part and part not in self.known})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
-        for chunk, (stem, mark) in stems.items():
-            self.known[chunk] = self.known[stem] + self.known[mark]
+            stem, mark = (chunk[:-1], chunk[-1]) if chunk[-1] in ".,!?:;" and chunk[:-1].isalpha() else (chunk, "")
+            if PLAIN.fullmatch(stem):
+                low = stem.lower()
+                if low not in known:
+                    known[low] = array("I", [t.id for t in self.tokenizer.model.tokenize(low.translate(self.letters))]).tobytes()
+                if mark and mark not in known:
+                    known[mark] = self._encode([mark])[0]
+                known[chunk] = known[low] + known[mark]
+            else:
+                rest.append(chunk)
+        known.update(zip(rest, self._encode(rest)))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
         chunks = (text or "").replace("\n", " ").split(" ")
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        if missing := set(chunks).difference(self.known):
-            self._learn(list(missing))
-        known = self.known
-        return b"".join([known[c] for c in chunks])
+        get = self.known.get
+        found = [get(c) for c in chunks]
+        if None in found:
+            new = [k for k, ids in enumerate(found) if ids is None]
+            self._learn(list({chunks[k] for k in new}))
+            for k in new:
+                found[k] = get(chunks[k])
+        return b"".join(found)
 
 
 _TOKENIZERS: dict[str, ChunkTokenizer] = {}

@@ -23,7 +23,7 @@ from clipmetrics.llm import textarrays as ta
 from clipmetrics.session import new_work_dir
 
 KEYS = "shard long, part int, keys binary, counts binary"
-TOTALS = "shard long, part int, totals binary, n_keys long, n_counted long"
+TOTALS = "shard long, part int, totals binary, first binary, n_keys long, n_counted long"
 #: How many shards' worth of keys a part holds.
 SHARDS_A_PART = 8
 
@@ -105,9 +105,12 @@ def _merge(table: pa.Table) -> pa.Table:
     order = np.argsort(every, kind="stable")
     distinct, first = ta.grouped(every[order])
     totals = np.add.reduceat(counts[order].astype("<u8"), first)
+    leads = np.zeros(len(every), bool)
+    leads[order[first]] = True
     return pa.table({
         "shard": table["shard"], "part": table["part"],
         "totals": pa.array([totals[np.searchsorted(distinct, own)].tobytes() for own in keys], pa.binary()),
+        "first": pa.array([x.tobytes() for x in np.split(leads, np.cumsum([len(own) for own in keys])[:-1])], pa.binary()),
         "n_keys": pa.array([np.count_nonzero(totals)] * len(keys), pa.int64()), "n_counted": pa.array([int(totals.sum())] * len(keys), pa.int64()),
     })
 
@@ -115,6 +118,7 @@ def _merge(table: pa.Table) -> pa.Table:
 def totals(keys: DataFrame) -> DataFrame:
     """For each row of ``keys`` (see ``KEYS``) the total counts of its keys over all shards, in the same order.
 
+    ``first`` tells which keys no shard before has, so that each key is one shard's.
     ``n_keys`` and ``n_counted`` are the part's distinct keys with any count, and the sum of its counts.
     """
     return keys.groupBy("part").applyInArrow(_merge, TOTALS)
@@ -124,12 +128,13 @@ def parts_for(shards: DataFrame) -> int:
     return shards.count() // SHARDS_A_PART + 1
 
 
-def with_totals(shards: DataFrame, counted: DataFrame, run: Callable[[Shard, np.ndarray], pa.Table], schema: str | T.StructType) -> DataFrame:
-    """``run`` each shard with the totals of all keys it sent, in key order."""
+def with_totals(shards: DataFrame, counted: DataFrame, run: Callable[[Shard, np.ndarray, np.ndarray], pa.Table], schema: str | T.StructType) -> DataFrame:
+    """``run`` each shard with the totals of all keys it sent, in key order, and which of them it is the first to have."""
 
     def together(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("part")
         got = np.frombuffer(b"".join(x.as_py() for x in right["totals"]), "<u8")
-        return run(Shard.read(left.combine_chunks()), got)
+        first = np.frombuffer(b"".join(x.as_py() for x in right["first"]), bool)
+        return run(Shard.read(left.combine_chunks()), got, first)
 
     return shards.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(together, schema)

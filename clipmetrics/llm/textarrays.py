@@ -29,7 +29,7 @@ INK[9:14] = INK[32] = False
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
-_LONG = 64
+_LONG = 512
 
 
 def mix(x: np.ndarray) -> np.ndarray:
