@@ -21,14 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipmetrics.llm import shards as sh
 from clipmetrics.llm import textarrays as ta
-from clipmetrics.session import new_work_dir
 
 LENGTH = 200
 ANCHOR = 16
@@ -98,13 +96,24 @@ def _send(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
             yield sh.key_rows(shard.number, distinct, np.diff(np.append(first, len(keys))), parts)
 
 
-def _smallest(hashes: np.ndarray) -> np.ndarray:
-    """The smallest hash of an anchor within the LENGTH bytes at each place."""
-    low, size = hashes, 1
-    while 2 * size <= _REACH + 1:
-        low, size = np.minimum(low[:-size], low[size:]) if len(low) > size else low[:0], 2 * size
-    rest = _REACH + 1 - size
-    return np.minimum(low[: len(low) - rest], low[rest:]) if len(low) > rest else low[:0]
+def _smallest(at: np.ndarray, hashes: np.ndarray, places: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest hash of the anchors (``at``) within the LENGTH bytes at each of ``places``, and which anchor it is.
+
+    Without an anchor, the largest number and -1.
+    """
+    before = np.zeros(n + LENGTH + 1, np.int32)
+    before[at + 1] = 1
+    np.cumsum(before, out=before)
+    anchor, last = before[places], before[places + _REACH + 1]
+    low, which = np.full(len(places), 2**64 - 1, np.uint64), np.full(len(places), -1, np.int32)
+    live = np.flatnonzero(anchor < last)
+    while len(live):
+        own = anchor[live]
+        less = hashes[own] < low[live]
+        low[live[less]], which[live[less]] = hashes[own[less]], own[less]
+        anchor[live] += 1
+        live = live[anchor[live] < last[live]]
+    return low, which
 
 
 def _runs(places: np.ndarray) -> bytes:
@@ -122,7 +131,7 @@ def _unrun(blob: bytes) -> np.ndarray:
     return runs[who, 0] + number
 
 
-def _sift(shard: sh.Shard, totals: np.ndarray, first: np.ndarray, groups: int, parts: int) -> pa.Table:
+def _sift(shard: sh.Shard, totals: np.ndarray, first: np.ndarray, groups: int) -> pa.Table:
     """Which strings surely repeat, and those to be compared: a row for each group of anchors, or for each part."""
     own, n = Anchors(shard), len(shard.data)
     keys = ta.grouped(np.sort(np.concatenate([own.keys, own.pieces])))[0]
@@ -152,18 +161,13 @@ def _sift(shard: sh.Shard, totals: np.ndarray, first: np.ndarray, groups: int, p
 
     sure = begins_in(again)
     rows = [(shard.number, SURE, 0, _runs(np.flatnonzero(sure)), None)]
-    anchors, order = np.unique(own.hashes[own.at], return_index=True)
-    low = _smallest(own.hashes)
     common = []
     for kind, places in ((SENT, np.flatnonzero(possible & ~sure)), (OFFERED, np.flatnonzero(begins_in(again & leading & first[key])))):
-        if len(places):
-            smallest, often = low[places], np.full(len(places), COMMON + 1, np.uint64)
-            if len(anchors):  # repetitive text may have no anchor
-                spot = np.minimum(np.searchsorted(anchors, smallest), len(anchors) - 1)
-                often = np.where(anchors[spot] == smallest, total[order][spot], often)
-            rows += _with_text(shard, kind, places[often <= COMMON], ta.mix(smallest[often <= COMMON]), groups)
-            common.append(places[often > COMMON])
-    rows += _with_fingerprints(shard, np.concatenate(common), parts) if common else []
+        smallest, anchor = _smallest(own.at, own.hashes[own.at], places, n)
+        rare = (anchor >= 0) & (total[anchor] <= COMMON) if len(total) else anchor >= 0
+        rows += _with_text(shard, kind, places[rare], ta.mix(smallest[rare]), groups)
+        common.append(places[~rare])
+    rows += _with_fingerprints(shard, np.concatenate(common), groups)
     columns = list(zip(*rows))
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["shard", "kind", "part", "places", "text"])
 
@@ -177,26 +181,34 @@ def _with_text(shard: sh.Shard, kind: int, places: np.ndarray, anchor: np.ndarra
         if len(own):
             runs = _runs(own)
             text = b"".join(shard.data[a : a + n + LENGTH - 1].tobytes() for a, n in np.frombuffer(runs, "<i4").reshape(-1, 2).tolist())
-            rows.append((shard.number, kind, int(group[order[first[len(rows)]]]), runs, text))
+            rows.append((shard.number, kind, int(group[order[first[len(rows)]]]), runs, pa.compress(text, "zstd", asbytes=True)))
     return rows
 
 
-def _with_fingerprints(shard: sh.Shard, places: np.ndarray, parts: int) -> list[tuple]:
-    """Sorted fingerprints of strings around common anchors, and the place of each."""
+def _with_fingerprints(shard: sh.Shard, places: np.ndarray, groups: int) -> list[tuple]:
+    """Sorted fingerprints of strings around common anchors, with their places."""
     if not len(places):
         return []
     marks = fingerprints(shard.data)[places]
     order = np.argsort(marks, kind="stable")
-    keys, first = ta.grouped(marks[order])
-    counts = np.diff(np.append(first, len(marks)))
-    sent = sh.key_rows(shard.number, keys, counts, parts)
-    held = np.split(np.arange(len(marks)), [*first[np.searchsorted(keys, [np.frombuffer(x.as_buffer(), np.uint64)[0] for x in sent["keys"]])][1:].tolist()])
+    marks, places = marks[order], places[order]
+    part = (marks >> np.uint64(40)).astype(np.int64) * groups >> 24
+    parts, first = ta.grouped(part)
     return [
-        (shard.number, MERGED, part, np.stack([places[order][own], np.repeat(np.arange(len(c) // 4), np.frombuffer(c, "<u4"))], 1).astype("<i4").tobytes(), k + c)
-        for part, own, k, c in zip(sent["part"].to_pylist(), held, sent["keys"].to_pylist(), sent["counts"].to_pylist())
+        (shard.number, MERGED, int(k), at.astype("<i4").tobytes(), own.tobytes())
+        for k, at, own in zip(parts, np.split(places, first[1:]), np.split(marks, first[1:]))
     ]
 
 
+def _merge(table: pa.Table) -> pa.Table:
+    """Which of the fingerprints of one range are at two places or more, by binary search in the merged run."""
+    runs = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["text"]]
+    every = np.sort(np.concatenate(runs))
+    again = [np.searchsorted(every, own, "right") - np.searchsorted(every, own, "left") > 1 for own in runs]
+    places = [_runs(np.sort(np.frombuffer(x, "<i4")[own].astype(np.int64))) for x, own in zip(table["places"].to_pylist(), again)]
+    return table.set_column(3, "places", pa.array(places, pa.binary())).select(["shard", "places"])
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The places of ``data`` in the order of the bytes from there to the end.
 
@@ -251,23 +263,26 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 def _compare(table: pa.Table) -> pa.Table:
     """Which of the strings sent to one group of anchors occur at two places or more."""
-    source, places, starts, at = [], [], [], 0
+    source, places, starts, texts, at = [], [], [], [], 0
     for k, (blob, text) in enumerate(zip(table["places"].to_pylist(), table["text"])):
         runs = np.frombuffer(blob, "<i4").reshape(-1, 2).astype(np.int64)
         who, number = ta.ragged(runs[:, 1])
         source.append(np.full(len(who), k))
         places.append(runs[who, 0] + number)
         starts.append((at + np.cumsum(runs[:, 1] + LENGTH - 1) - runs[:, 1] - LENGTH + 1)[who] + number)
-        at += len(text.as_buffer())
-    data = np.frombuffer(b"".join(x.as_buffer() for x in table["text"]), np.uint8)
+        texts.append(np.frombuffer(pa.decompress(text.as_buffer(), int((runs[:, 1] + LENGTH - 1).sum()), "zstd"), np.uint8))
+        at += len(texts[-1])
+    data = np.concatenate(texts)
     source, place, start = (np.concatenate(x) for x in (source, places, starts))
     asked = (table["kind"].to_numpy() == SENT)[source]
     # Copies on offer matter only where a string with the same smallest anchor is in question.
-    low = _smallest(anchor_hashes(data))[start]
+    hashes = anchor_hashes(data)
+    at = np.flatnonzero(hashes < _LIMIT)
+    low, _ = _smallest(at, hashes[at], start, len(data))
     keep = asked | np.isin(low, np.unique(low[asked]))
     source, place, start, asked = source[keep], place[keep], start[keep], asked[keep]
     if not asked.any():
-        return pa.table([pa.array([], t) for t in table.schema.types], schema=table.schema)
+        return table.select(["shard", "places"]).slice(0, 0)
 
     runs = np.frombuffer(_runs(start), "<i4").reshape(-1, 2).astype(np.int64)
     data = np.concatenate([data[a : a + n + LENGTH - 1] for a, n in runs.tolist()])
@@ -286,9 +301,13 @@ def _compare(table: pa.Table) -> pa.Table:
     told = asked & repeated[start]
     rows = np.unique(source[told])
     cut = np.split(place[told], np.searchsorted(source[told], rows)[1:]) if len(rows) else []
-    n = len(rows)
-    return pa.table([table["shard"].take(pa.array(rows)), pa.array([SURE] * n, pa.int32()), pa.array([0] * n, pa.int32()), pa.array([_runs(x) for x in cut], pa.binary()), pa.nulls(n, pa.binary())],
-                    names=["shard", "kind", "part", "places", "text"])
+    return pa.table([table["shard"].take(pa.array(rows)), pa.array([_runs(x) for x in cut], pa.binary())], names=["shard", "places"])
+
+
+def _resolve(table: pa.Table) -> pa.Table:
+    """The places of repeated strings among the rows of one kind and part."""
+    kind = table["kind"][0].as_py()
+    return table.select(["shard", "places"]) if kind == SURE else _merge(table) if kind == MERGED else _compare(table)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", keep: list[str] = ["doc_id"], with_text: bool = True) -> DataFrame:
@@ -303,23 +322,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: list[str] = ["doc_
     repeated row is a copy. Columns of ``keep`` must not have the name of a result.
     """
     spark = docs.sparkSession
-    shards = sh.write_shards(docs, text, keep, "repeats")
-    parts = groups = sh.parts_for(shards) * 2
+    shards = sh.write_shards(docs, text, keep, "repeats", ta.SLICE_BYTES // 2)
+    parts = sh.parts_for(shards)
     counted = sh.totals(shards.mapInArrow(lambda batches: _send(batches, parts), sh.KEYS))
-    path = new_work_dir(spark, "repeats")
-    sh.with_totals(shards, counted, lambda shard, totals, first: _sift(shard, totals, first, groups, parts), FOUND).write.parquet(path)
-    found = spark.read.parquet(path)
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cut = [len(x) * 2 // 3 for x in batch["text"].to_pylist()]
-            both = [(x[:k], x[k:]) for x, k in zip(batch["text"].to_pylist(), cut)]
-            yield pa.record_batch([batch["shard"], batch["part"], *(pa.array(list(side), pa.binary()) for side in (zip(*both) if both else ((), ())))], names=["shard", "part", "keys", "counts"])
-
-    compared = found.filter(F.col("kind").isin(SENT, OFFERED)).groupBy("part").applyInArrow(_compare, FOUND)
-    fingerprinted = sh.totals(found.filter(F.col("kind") == MERGED).mapInArrow(merged, sh.KEYS))
-    everything = found.filter(F.col("kind").isin(SURE, MERGED)).withColumn("text", F.lit(None).cast("binary")).union(compared).union(
-        fingerprinted.select("shard", F.lit(SENT).alias("kind"), "part", "totals", F.lit(None).cast("binary")))
+    sifted = sh.with_totals(shards, counted, lambda shard, totals, first: _sift(shard, totals, first, 2 * parts), FOUND)
+    # Strings sent and offered meet in one group; what is sure already stays with its shard.
+    meeting = F.when(F.col("kind") == SURE, F.col("shard")).otherwise(F.when(F.col("kind") == MERGED, -1 - F.col("part")).otherwise(-1 - 2 * parts - F.col("part")))
+    repeated = sifted.withColumn("meeting", meeting).groupBy("meeting").applyInArrow(lambda table: _resolve(table), "shard long, places binary")
 
     inner = shards.schema["rows"].dataType.elementType
     schema = T.StructType([inner[c] for c in keep]).add("n_bytes", "long").add("n_removed", "long").add(
@@ -330,15 +339,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: list[str] = ["doc_
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
         shard = sh.Shard.read(left.combine_chunks())
         cover = np.zeros(len(shard.data) + LENGTH + 1, np.int32)
-        totals = {r["part"]: np.frombuffer(r["places"], "<u8") for r in right.filter(pc.equal(right["kind"], SENT)).to_pylist()}
-        for r in right.to_pylist():
-            if r["kind"] == SENT:
-                continue
-            if r["kind"] == MERGED:
-                pairs = np.frombuffer(r["places"], "<i4").reshape(-1, 2)
-                places = pairs[totals[r["part"]][pairs[:, 1]] > 1, 0].astype(np.int64)
-            else:
-                places = _unrun(r["places"])
+        for blob in right["places"].to_pylist():
+            places = _unrun(blob)
             np.add.at(cover, places, 1)
             np.add.at(cover, places + LENGTH, -1)
         gone = np.cumsum(cover)[: len(shard.data)] > 0
@@ -357,4 +359,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: list[str] = ["doc_
         kinds = {"spans": spans, "kept_sha256": pa.string(), "kept": pa.string()}
         return pa.table([*(shard.rows.field(c) for c in keep), *(pa.array(v, kinds.get(k, pa.int64())) for k, v in out.items())], names=schema.names)
 
-    return shards.groupBy("shard").cogroup(everything.groupBy("shard")).applyInArrow(finish, schema)
+    return shards.groupBy("shard").cogroup(repeated.groupBy("shard")).applyInArrow(finish, schema)
