@@ -76,7 +76,8 @@ def nonempty_text(v: Column) -> Column:
 
 
 def epoch_seconds(v: Column) -> Column:
-    """An upload time in epoch seconds (a number, truncated, or integer text);
-    null if absent, 0, not an integer or beyond the timestamp range."""
+    """An upload time in epoch seconds (an integer, or integer text); null if
+    absent, 0, not an integer or beyond the timestamp range."""
     t = as_int(v)
-    return F.when((t > 0) & (t < F.lit(253402300800)), t)
+    whole = get(v, "$", "double") == t.cast("double")
+    return F.when(whole & (t != 0) & (F.abs(t) < F.lit(253402300800)), t)

@@ -3,19 +3,15 @@
 The value at fraction p is interpolated between the sorted values at 0-based
 ranks floor((n-1)p) and the next one, as pandas and DuckDB's quantile_cont do.
 
-Spark's exact ``percentile`` aggregate buffers every value of a group in one
-task. That is used only for groups whose size has been counted and is below
-``buffer_limit``. Larger groups take the bracket path:
+Every size takes the same path, and no task needs a whole group:
 
-1. one pass computes, per group, the count and ``percentile_approx`` values a
-   little below and above each wanted rank (its rank error is bounded by
-   n / accuracy);
-2. a second pass counts the rows below each lower bracket and keeps only the
-   rows inside the brackets, a small fraction of the table;
-3. the kept rows are ranked within (group, percentile) and the two neighbours
-   of each wanted rank are picked out.
+1. equal values of a group are counted, so ties are one row;
+2. approximate quantiles just below and above each wanted fraction cut a
+   group's values into cells, and exact counts tell which cell holds a rank;
+3. only the values of those cells are put in order.
 
-Only the per-group statistics reach the driver.
+The cells need not be accurate for the result to be exact, only for the last
+step to be small.
 """
 
 from __future__ import annotations
@@ -23,73 +19,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUFFER_LIMIT = 5_000_000
 APPROX_ACCURACY = 100_000
 
 
+def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` that also matches nulls."""
+    renamed = right.withColumnsRenamed({k: f"_right_{i}" for i, k in enumerate(keys)})
+    same = [left[k].eqNullSafe(renamed[f"_right_{i}"]) for i, k in enumerate(keys)]
+    return left.join(renamed, same).drop(*[f"_right_{i}" for i in range(len(keys))])
+
+
 def percentiles(df: DataFrame, value: str, ps: list[float], groups: list[str] | None = None,
-                buffer_limit: int = BUFFER_LIMIT,
                 accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Long table (groups..., p, value) of exact interpolated percentiles of
-    the non-null values of ``value``, for each fraction p in ``ps``. Groups
-    with no non-null value give no rows."""
-    groups = list(groups or [])
-    x = F.col(value).cast("double")
-    data = df.select(*groups, x.alias("_x")).where(F.col("_x").isNotNull())
+    the non-null values of ``value``, for each fraction p in ``ps``. A null
+    group is a group; groups with no non-null value give no rows."""
+    if not groups:
+        return percentiles(df.withColumn("_every", F.lit(0)), value, ps, ["_every"], accuracy).drop("_every")
+    data = df.select(*groups, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    counted = data.groupBy(*groups, "_x").agg(F.count(F.lit(1)).alias("_n"))
     margin = 3.0 / accuracy
-    lows = [max(p - margin, 0.0) for p in ps]
-    highs = [min(p + margin, 1.0) for p in ps]
-    counts = data.groupBy(*groups).agg(F.count("_x").alias("_n"))
-    largest = counts.agg(F.max("_n")).first()[0]
-    ps_col = F.array(*[F.lit(float(p)) for p in ps])
-    if largest is None:
-        schema = ", ".join([f"`{g}` {dict(df.dtypes)[g]}" for g in groups] + ["p double", "value double"])
-        return df.sparkSession.createDataFrame([], schema)
-    if largest <= buffer_limit:
-        exact = data.groupBy(*groups).agg(F.percentile("_x", ps_col).alias("_v"))
-        return exact.select(*groups, F.posexplode("_v").alias("_i", "value")).select(
-            *groups, ps_col[F.col("_i")].alias("p"), "value")
-    stats = data.groupBy(*groups).agg(
-        F.percentile_approx("_x", lows + highs, accuracy).alias("_q"))
-    return _bracketed(data, stats, groups, ps)
-
-
-def _bracketed(data: DataFrame, stats: DataFrame, groups: list[str], ps: list[float]) -> DataFrame:
-    k = len(ps)
-    if groups:
-        bounds = stats.select(*groups, F.slice("_q", 1, k).alias("_lo"), F.slice("_q", k + 1, k).alias("_hi"))
-        joined = data.join(bounds, groups)
-        lo = [F.col("_lo")[i] for i in range(k)]
-        hi = [F.col("_hi")[i] for i in range(k)]
-    else:
-        row = stats.first()
-        joined = data
-        lo = [F.lit(row["_q"][i]) for i in range(k)]
-        hi = [F.lit(row["_q"][k + i]) for i in range(k)]
-    x = F.col("_x")
-    below = joined.groupBy(*groups).agg(
-        F.count("_x").alias("_n"), *[F.count_if(x < lo[i]).alias(f"_b{i}") for i in range(k)])
-    inside = joined.select(
-        *groups, "_x",
-        F.explode(F.array_compact(F.array(*[F.when((x >= lo[i]) & (x <= hi[i]), F.lit(i))
-                                            for i in range(k)]))).alias("_i"))
-    w = Window.partitionBy(*groups, "_i").orderBy("_x")
-    ranked = inside.select(*groups, "_i", "_x", (F.row_number().over(w) - 1).alias("_r"))
-    targets = below.select(
-        *groups, F.posexplode(F.array(*[F.struct(
-            F.lit(float(ps[i])).alias("p"),
-            ((F.col("_n") - 1) * F.lit(float(ps[i]))).alias("rank"),
-            F.col(f"_b{i}").alias("below")) for i in range(k)])).alias("_i", "_t"))
-    targets = targets.select(
-        *groups, "_i", F.col("_t.p").alias("p"), F.col("_t.rank").alias("rank"),
-        F.floor(F.col("_t.rank")).alias("r0"), F.col("_t.below").alias("below"))
-    picked = ranked.join(targets, groups + ["_i"]).where(
-        (F.col("_r") == F.col("r0") - F.col("below"))
-        | (F.col("_r") == F.col("r0") - F.col("below") + 1))
-    agg = picked.groupBy(*groups, "_i", "p", "rank", "r0").agg(
-        F.min_by("_x", "_r").alias("v0"), F.max_by("_x", "_r").alias("v1"))
-    frac = F.col("rank") - F.col("r0")
-    return agg.select(*groups, "p", (F.col("v0") + (F.col("v1") - F.col("v0")) * frac).alias("value"))
+    cuts = sorted({min(max(p + d, 0.0), 1.0) for p in ps for d in (-margin, margin)})
+    bounds = data.groupBy(*groups).agg(F.percentile_approx("_x", cuts, accuracy).alias("_cuts"),
+                                       F.count(F.lit(1)).alias("_all"))
+    celled = _join(counted, bounds.select(*groups, "_cuts"), groups).select(
+        *groups, "_x", "_n", F.size(F.filter("_cuts", lambda c: c < F.col("_x"))).alias("_cell"))
+    below = Window.partitionBy(*groups).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = celled.groupBy(*groups, "_cell").agg(F.sum("_n").alias("_size")).withColumn(
+        "_below", F.coalesce(F.sum("_size").over(below), F.lit(0)))
+    rank = (F.col("_all") - 1) * F.col("p")
+    wanted = bounds.select(*groups, "_all", F.explode(F.array(*[F.lit(float(p)) for p in ps])).alias("p")).select(
+        *groups, "p", (rank - F.floor(rank)).alias("_part"),
+        F.explode(F.array(F.floor(rank), F.least(F.floor(rank) + 1, F.col("_all") - 1))).alias("_rank")).distinct()
+    placed = _join(cells, wanted, groups).where(
+        (F.col("_rank") >= F.col("_below")) & (F.col("_rank") < F.col("_below") + F.col("_size")))
+    ranks = placed.groupBy(*groups, "_cell", "_below").agg(F.collect_list(F.struct("p", "_part", "_rank")).alias("_ranks"))
+    up_to = Window.partitionBy(*groups, "_cell").orderBy("_x")
+    ordered = _join(celled, ranks, groups + ["_cell"]).withColumn("_end", F.col("_below") + F.sum("_n").over(up_to))
+    hits = ordered.select(*groups, "_x", F.explode(F.filter(
+        "_ranks", lambda r: (r["_rank"] < F.col("_end")) & (r["_rank"] >= F.col("_end") - F.col("_n")))).alias("_r"))
+    low, high = F.min("_x"), F.max("_x")
+    return hits.groupBy(*groups, F.col("_r.p").alias("p"), F.col("_r._part").alias("_part")).agg(
+        (low + (high - low) * F.first("_r._part")).alias("value")).select(*groups, "p", "value")
 
 
 def percentile_values(df: DataFrame, value: str, ps: list[float], **kw) -> list[float | None]:

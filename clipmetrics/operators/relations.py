@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipmetrics.functions.engagement import engagement_rate
-from clipmetrics.functions.quantiles import BUFFER_LIMIT, percentiles
+from clipmetrics.functions.quantiles import percentiles
 from clipmetrics.operators.ingest import PASS_KEYS
 
 
@@ -124,7 +124,7 @@ def comment_stats(elements: DataFrame, sample: int = 20) -> DataFrame:
         F.col("top.likes").alias("top_comment_likes"), "avg_comment_likes", "comments_sampled")
 
 
-def _group_performance(rows: DataFrame, key: str, names: DataFrame, buffer_limit: int) -> DataFrame:
+def _group_performance(rows: DataFrame, key: str, names: DataFrame) -> DataFrame:
     """Per ``key`` of (key, video_id, views, engagement_rate) rows: videos,
     videos with views, total, mean and exact median views, mean engagement
     rate, beside the name from ``names`` (key, name)."""
@@ -133,7 +133,7 @@ def _group_performance(rows: DataFrame, key: str, names: DataFrame, buffer_limit
         F.count(F.lit(1)).alias("videos"), F.count("views").alias("videos_with_views"),
         F.sum("views").alias("total_views"), F.avg("views").alias("mean_views"),
         F.avg("engagement_rate").alias("mean_engagement_rate"))
-    med = percentiles(rows, "views", [0.5], [key], buffer_limit=buffer_limit).select(
+    med = percentiles(rows, "views", [0.5], [key]).select(
         key, F.col("value").alias("median_views"))
     return base.join(med, key, "left").join(names, key, "left").select(
         key, "name", "videos", "videos_with_views", "total_views", "mean_views", "median_views",
@@ -144,8 +144,7 @@ def _video_state(videos: DataFrame) -> DataFrame:
     return videos.select("video_id", "views", engagement_rate().alias("engagement_rate"))
 
 
-def hashtag_performance(videos: DataFrame, bridge: DataFrame, hashtags: DataFrame,
-                        buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
+def hashtag_performance(videos: DataFrame, bridge: DataFrame, hashtags: DataFrame) -> DataFrame:
     """Per hashtag: bridged videos and how their latest state performs.
 
     Each (video, hashtag) pair counts once. Views and engagement rate
@@ -153,14 +152,14 @@ def hashtag_performance(videos: DataFrame, bridge: DataFrame, hashtags: DataFram
     the latest state of each video; means skip nulls and the median of views
     is exact and interpolated. A hashtag holding a third of all pairs is a
     partial aggregate per map task, and its median takes the bracketed
-    percentile path rather than one buffer (above ``buffer_limit`` values).
+    percentile path rather than one buffer.
     """
     pairs = bridge.select("hashtag_id", "video_id").distinct()
     rows = pairs.join(_video_state(videos), "video_id", "left")
-    return _group_performance(rows, "hashtag_id", hashtags.select("hashtag_id", "name"), buffer_limit)
+    return _group_performance(rows, "hashtag_id", hashtags.select("hashtag_id", "name"))
 
 
-def sound_performance(videos: DataFrame, sounds: DataFrame, buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
+def sound_performance(videos: DataFrame, sounds: DataFrame) -> DataFrame:
     """Per sound: the videos whose latest state uses it and how they perform,
     with the same figures as ``hashtag_performance``; the name is the sound's
     title. Videos are one row each, so no pair needs deduplicating, and no
@@ -168,4 +167,4 @@ def sound_performance(videos: DataFrame, sounds: DataFrame, buffer_limit: int =
     rows = videos.where(F.col("sound_id").isNotNull()).select(
         "sound_id", "video_id", "views", engagement_rate().alias("engagement_rate"))
     names = sounds.select("sound_id", F.col("title").alias("name"))
-    return _group_performance(rows, "sound_id", names, buffer_limit)
+    return _group_performance(rows, "sound_id", names)

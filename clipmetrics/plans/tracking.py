@@ -53,11 +53,12 @@ def cohort_candidates(spark: SparkSession, root: str, count: int = 100) -> DataF
 def cohort_init(spark: SparkSession, root: str, as_of=None, count: int = 100,
                 out: str | None = None) -> DataFrame:
     """Start a cohort from the latest trending pass at or before ``as_of``
-    (default: the latest pass). Writes the manifest, the hour_0 snapshot and
+    (default: the latest pass); no rows, and nothing written, if that pass
+    has no video to track. Writes the manifest, the hour_0 snapshot and
     the collection log under ``out``; returns the selected videos."""
     use_utc(spark)
     elements = _trending_elements(spark, root).persist()
-    passes = elements.select("fetched_at").distinct()
+    passes = tables.responses(spark, root).where(F.col("kind") == "trending").select("fetched_at")
     if as_of is not None:
         passes = passes.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
     latest = passes.agg(F.max("fetched_at")).first()[0]
@@ -67,6 +68,8 @@ def cohort_init(spark: SparkSession, root: str, as_of=None, count: int = 100,
         return spark.createDataFrame([], "cohort_id string, video_id string, feed_position int, "
                                          "upload_timestamp bigint, rank int")
     chosen = C.trending_candidates(elements.where(F.col("fetched_at") == F.lit(latest)), count).persist()
+    if chosen.isEmpty():
+        return chosen.select(cohort_id.alias("cohort_id"), "video_id", "feed_position", "upload_timestamp", "rank")
     out = out or new_work_dir(spark, "cohorts")
     snap = chosen.select(cohort_id.alias("cohort_id"), F.lit("hour_0").alias("timepoint"),
                          *I.flatten_video(F.col("item"), F.col("fetched_at")))

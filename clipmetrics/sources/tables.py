@@ -69,7 +69,8 @@ def require_columns(df: DataFrame, required: list[str], what: str = "input") ->
 
 def read_posts(spark: SparkSession, path: str, fmt: str = "parquet",
                required: list[str] | None = None) -> DataFrame:
-    """Load a post table (Parquet, JSON or CSV) with one row per post_id.
+    """Load a post table with one row per post_id: ``parquet``, ``json`` (an
+    object on each line), ``json_array`` (one array in each file) or ``csv``.
 
     CSV and JSON are read with the fixed post schema; CSV allows quoted
     multi-line text with doubled quotes. Repeated post_id rows are copies and
@@ -77,8 +78,8 @@ def read_posts(spark: SparkSession, path: str, fmt: str = "parquet",
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
-    elif fmt == "json":
-        df = spark.read.schema(POST_SCHEMA).option("multiLine", True).json(path)
+    elif fmt in ("json", "json_array"):
+        df = spark.read.schema(POST_SCHEMA).option("multiLine", fmt == "json_array").json(path)
     elif fmt == "csv":
         csv_schema = T.StructType([f if not isinstance(f.dataType, T.ArrayType)
                                    else T.StructField(f.name, T.StringType())

@@ -1,12 +1,17 @@
+import csv
 import datetime as dt
+import json
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from clipmetrics.functions import engagement as E
+from clipmetrics.functions import payload as J
 from clipmetrics.functions.quantiles import percentiles, percentile_values
 from clipmetrics.operators import profile as P
+from clipmetrics.operators.series import export_timeseries
+from clipmetrics.sources import tables
 
 
 def test_moments_example(spark):
@@ -23,19 +28,19 @@ def test_constant_column_moments(spark):
     assert (r.skewness, r.kurtosis, r.std) == (0.0, 0.0, 0.0)
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_percentile_paths_agree_with_pandas(spark, limit):
+@pytest.mark.parametrize("accuracy", [20, 100_000])
+def test_percentiles_agree_with_pandas(spark, accuracy):
     import random
     rnd = random.Random(7)
     rows = [("a" if i % 3 else "b", float(rnd.randint(0, 50))) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, x double")
     ps = [0.0, 0.05, 0.2, 0.5, 0.95, 1.0]
-    got = {(r.g, r.p): r.value for r in percentiles(df, "x", ps, ["g"], buffer_limit=limit).collect()}
+    got = {(r.g, r.p): r.value for r in percentiles(df, "x", ps, ["g"], accuracy=accuracy).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "x"])
     for g, part in pdf.groupby("g"):
         for p in ps:
             assert got[(g, p)] == pytest.approx(part.x.quantile(p))
-    flat = percentile_values(df, "x", ps, buffer_limit=limit)
+    flat = percentile_values(df, "x", ps, accuracy=accuracy)
     assert flat == [pytest.approx(pdf.x.quantile(p)) for p in ps]
 
 
@@ -115,3 +120,38 @@ def test_correlation_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
     got = {(r.x, r.y): r.r for r in P.correlation_pairs(df, ["a", "b"]).collect()}
     assert got[("a", "b")] is None and got[("a", "a")] == pytest.approx(1.0)
+
+
+def test_percentiles_of_few_values_and_null_groups(spark):
+    ten = spark.range(1, 11)
+    assert percentile_values(ten, "id", [0.25, 0.75]) == [3.25, 7.75]
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0), ("b", None)], "g string, x double")
+    assert {(r.g, r.value) for r in percentiles(df, "x", [0.5], ["g"]).collect()} == {(None, 2.0), ("a", 5.0)}
+
+
+def test_json_lines_keep_every_post(spark, tmp_path):
+    rows = [{"post_id": i, "views": 10 * i} for i in range(5)]
+    (tmp_path / "posts.json").write_text("\n".join(json.dumps(r) for r in rows))
+    (tmp_path / "array.json").write_text(json.dumps(rows, indent=1))
+    for name, fmt in (("posts.json", "json"), ("array.json", "json_array")):
+        got = tables.read_posts(spark, str(tmp_path / name), fmt, required=["post_id"])
+        assert sorted(r.post_id for r in got.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_exported_series_is_standard_csv(spark, tmp_path):
+    # A made-up caption with everything that a CSV reader can stumble over.
+    caption = '  he said "go, now"\nand left  '
+    row = spark.createDataFrame([("c1", "7", caption)], "cohort_id string, video_id string, caption string")
+    export_timeseries(row, str(tmp_path / "out"))
+    lines = []
+    for part in (tmp_path / "out").glob("part-*.csv"):
+        with part.open(newline="") as f:
+            lines += list(csv.DictReader(f))
+    assert [r["caption"] for r in lines] == [caption]
+
+
+def test_upload_time_must_be_an_integer(spark):
+    bodies = ["1712000000", '"1712000000"', "1712000000.5", '"1712000000.5"', "0", "null", "-5"]
+    df = spark.createDataFrame([(b,) for b in bodies], "b string")
+    got = [r[0] for r in df.select(J.epoch_seconds(J.parse("b"))).collect()]
+    assert got == [1712000000, 1712000000, None, None, None, None, -5]
