@@ -4,8 +4,8 @@ A text's shingles of five words weigh 1 + ln(count). Each shingle sends arrivals
 process whose rate is its weight, and the first arrival at a register names the shingle there. Two texts agree in a
 register with the chance of their probability Jaccard similarity. A text stops once no later arrival can be first.
 
-Texts that agree in all registers of a band meet in a bucket. There each is compared with one leader only, which every
-round draws anew, unless both are already known to belong together: first by signature, then exactly by the
+Texts that agree in all registers of a band meet in a bucket. There each is compared with a few leaders only, which
+every round draws anew, unless both are already known to belong together: first by signature, then exactly by the
 Jaccard similarity of the shingle sets. Rounds go on until one adds no link. Texts of the same words are one node
 from the start, so thousands of copies cost no more than one text.
 """
@@ -29,6 +29,8 @@ REGISTERS = 192
 BANDS = 32
 #: Pairs whose signatures agree in a smaller share of registers are not read in full (five standard deviations).
 LIKELY = 0.65
+#: Texts of a bucket that the others are compared with in a round, after the first.
+LEADERS = 3
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -178,10 +180,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     while True:
         held = buckets.withColumn("root", F.col("mark")) if roots is None else buckets.join(
             roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-        draw = F.xxhash64("mark", "bucket", F.lit(number))
-        leaders = held.groupBy("bucket").agg(F.min_by("mark", draw).alias("leader"), F.min_by("root", draw).alias("led"), F.min("root").alias("low"), F.max("root").alias("high"))
-        pairs = held.join(leaders.filter("low < high"), "bucket").filter("root != led").select(
-            F.least("mark", "leader").alias("a"), F.greatest("mark", "leader").alias("b")).distinct()
+        # At first most buckets of a large group share their leader; later few texts are left, and each bucket draws several.
+        drawn = F.pmod("bucket", F.lit(2)) if number == 0 else F.col("bucket")
+        draws = [F.xxhash64("mark", drawn, F.lit(number), F.lit(k)) for k in range(1 if number == 0 else LEADERS)]
+        leading = F.array(*[F.struct(F.min_by("mark", d).alias("leader"), F.min_by("root", d).alias("led")) for d in draws])
+        leaders = held.groupBy("bucket").agg(leading.alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
+        met = held.join(leaders.filter("low < high"), "bucket").select("mark", "root", F.explode("leaders").alias("l"))
+        pairs = met.filter("root != l.led").select(F.least("mark", "l.leader").alias("a"), F.greatest("mark", "l.leader").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         compared = written(pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").select("a", "b", agree("sign_a", "sign_b").alias("agree")))

@@ -6,8 +6,9 @@ Suffix arrays decide, but of the few places that need one:
    if a piece from one anchor to another far enough behind it repeats as a whole, so does every string within.
    Shards of texts send their sorted anchors and pieces, and binary search in the merged runs counts them.
 2. What is left are strings around the ends of passages. They go, with their text, to the shard of the smallest
-   anchor within them, so equal strings meet; of the passages themselves, one copy goes there too. Each such shard builds its suffix array by Larsson-Sadakane refinement
-   and the common prefixes of neighbours by Kasai's rule. Neighbours that share LENGTH bytes repeat.
+   anchor within them, so equal strings meet; of the passages themselves, one copy goes there too. Each such shard
+   builds its suffix array by Larsson-Sadakane refinement and the common prefixes of neighbours by Kasai's rule.
+   Neighbours that share LENGTH bytes repeat.
 3. An anchor that very many texts have would fill a shard. Strings around it stay where they are; only their sorted
    fingerprints are merged across shards by binary search.
 
