@@ -29,7 +29,7 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
 def anchors(text: Column) -> Column:
     """The anchors of each whole text: an array of their places (first word, from 0) and hashes.
 
-    A text of fewer than SIZE words is one anchor as a whole. Null counts as empty, which is one anchor too.
+    A text of fewer than SIZE words, or without any such run, is one anchor as a whole. Null counts as empty, which is one anchor too.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     spaced = F.when(F.regexp_like(text, F.lit(UNSPACED)), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
@@ -41,7 +41,7 @@ def anchors(text: Column) -> Column:
 
         whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(h).alias("hash")))
         runs = F.filter(F.transform(F.sequence(F.lit(0), F.size(h) - SIZE), run), lambda x: x.isNotNull())
-        return F.when(F.size(h) >= SIZE, runs).otherwise(whole)
+        return F.when(F.size(h) >= SIZE, _let(runs, lambda r: F.when(F.size(r) > 0, r).otherwise(whole))).otherwise(whole)
 
     return _let(F.transform(F.split(spaced, r"\s+"), lambda w: F.xxhash64(w)), chosen)
 
