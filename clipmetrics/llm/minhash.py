@@ -13,7 +13,6 @@ from the start, so thousands of copies cost no more than one text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -148,6 +147,18 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``roots`` (node, root) after new ``links`` between nodes: only the components that they touch are worked out anew."""
+    if roots is None:
+        return components(links)
+    for end in ("a", "b"):
+        at = roots.select(F.col("node").alias(end), F.col("root").alias("at"))
+        links = links.select("a", "b").join(at, end, "left").withColumn(end, F.coalesce("at", end)).drop("at")
+    moved = components(links).withColumnRenamed("root", "top")
+    told = roots.select("root", "node").union(moved.join(roots, "node", "left_anti").select(F.col("node").alias("root"), "node"))
+    return told.join(moved.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates of every text: doc_id, tag, mark, class_id, class_size.
 
@@ -176,7 +187,6 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     agree, similar = _agreement(), _similarity()
     signs, roots, tried, number = nodes.select("mark", "signature"), None, None, 0
-    links: list[DataFrame] = []
     while True:
         held = buckets.withColumn("root", F.col("mark")) if roots is None else buckets.join(
             roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
@@ -194,9 +204,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         found = written(read.select("a", "b", similar("text_a", "text_b").alias("same")).filter(F.col("same") >= similarity))
         if found.isEmpty():
             break
-        links.append(found)
         tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        roots, number = components(reduce(DataFrame.union, links)), number + 1
+        roots, number = written(joined(roots, found)), number + 1
 
     if roots is None:
         roots = nodes.select(F.col("mark").alias("node"), F.col("mark").alias("root")).limit(0)
