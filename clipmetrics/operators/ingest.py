@@ -3,8 +3,8 @@
 Each stored body is parsed once to Variant. Feed pages are exploded to one row
 per served element with its position in the pass (all pages sharing kind,
 parent and fetch time, in page order). Entity tables keep each entity's latest
-state with ``max_by`` over (fetched_at, response_id, position): a hash
-aggregate that Spark combines partially on the map side, so a hot video,
+state with ``max_by`` over (fetched_at, response_id, position): an aggregate
+that Spark combines partially on the map side, so a hot video,
 sound or hashtag never gathers its raw occurrences in one task.
 """
 
@@ -13,14 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipmetrics.functions import engagement as E
 from clipmetrics.functions import payload as J
 
 # Arrays that carry a page's items, with the path of each element's id.
 ITEM_ARRAYS = ["itemList", "item_list", "comments", "playList", "user_list"]
 VIDEO_ARRAYS = ["itemList", "item_list"]
 PASS_KEYS = ["kind", "parent_id", "fetched_at"]
-STATUS_ORDER = ["missing", "empty", "invalid_json", "unexpected_status", "ok"]
 
 SIGI_TAG = '<script id="SIGI_STATE" type="application/json">'
 REHYDRATION_TAG = '<script id="__UNIVERSAL_DATA_FOR_REHYDRATION__" type="application/json">'
@@ -349,12 +347,9 @@ def flatten_video(o: Column, collected_at: Column) -> list[Column]:
     comments, shares = count(st, "$.commentCount"), count(st, "$.shareCount")
     titles = F.transform(F.coalesce(J.elements(o, "$.challenges"), F.array().cast("array<variant>")),
                          lambda c: F.coalesce(J.as_text(J.get(c, "$.title")), F.lit("")))
-    rates = F.struct(views.alias("views"), likes.alias("likes"), comments.alias("comments_count"),
-                     shares.alias("shares"))
 
     def rate(num, mult):
         return F.when(views > 0, F.bround(num / views * mult, 4)).otherwise(F.lit(0.0))
-    del rates
     return [
         vid.alias("video_id"),
         F.concat(F.lit("https://clips.example/@"), F.coalesce(username, F.lit("unknown")),
@@ -398,18 +393,6 @@ def flatten_video(o: Column, collected_at: Column) -> list[Column]:
     ]
 
 
-SNAPSHOT_FIELDS = [
-    "video_id", "video_url", "upload_timestamp", "upload_datetime", "collection_timestamp",
-    "hours_since_upload", "caption", "hashtags", "video_duration", "video_width", "video_height",
-    "video_ratio", "thumbnail_url", "thumbnail_dynamic", "music_id", "sound_title", "sound_author",
-    "sound_original", "sound_duration", "views", "likes", "comments_count", "shares", "saves",
-    "engagement_rate", "comment_rate", "share_rate", "creator_username", "creator_display_name",
-    "creator_verified", "creator_bio", "creator_follower_count", "creator_following_count",
-    "creator_total_likes", "creator_total_videos", "is_ad", "duet_enabled", "stitch_enabled",
-    "private_account", "diversification_id", "category_type",
-]
-
-
 def flatten_observations(observations: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten raw payloads whose JSON is an object with a non-empty id."""
     v = J.parse(F.col("payload"))
@@ -457,7 +440,3 @@ def embedded_videos(pages: DataFrame) -> DataFrame:
         F.when(F.col("reject_reason").isNull(), J.as_text(J.get(F.col("_item"), "$.id"))).alias("item_id"),
         F.when(F.col("reject_reason").isNull(), J.as_int(J.get(st, "$.playCount"))).alias("views"),
         "reject_reason")
-
-
-def text_of(col: str) -> Column:
-    return E.text_or_empty(col)

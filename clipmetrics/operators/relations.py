@@ -29,37 +29,42 @@ def newest_first(parent: str) -> list:
     return [F.col("create_time").desc_nulls_last(), F.col("video_id")]
 
 
-def latest_pass(items: DataFrame, kinds: list[str]) -> DataFrame:
+def latest_pass(items: DataFrame, passes: DataFrame, kinds: list[str]) -> DataFrame:
     """Items of the latest pass (greatest fetched_at) of each (kind, parent).
-    A null parent is one group of its own."""
+
+    ``passes`` holds the kind, parent_id and fetched_at of every stored
+    response, so a latest pass that served nothing leaves its parent without
+    items instead of bringing back an older pass. A null parent is one group
+    of its own."""
     chosen = items.where(F.col("kind").isin(*kinds))
-    latest = chosen.groupBy("kind", "parent_id").agg(F.max("fetched_at").alias("fetched_at"))
+    latest = passes.where(F.col("kind").isin(*kinds)).groupBy("kind", "parent_id").agg(
+        F.max("fetched_at").alias("fetched_at"))
     return chosen.join(latest, [chosen.kind == latest.kind,
                                 chosen.parent_id.eqNullSafe(latest.parent_id),
                                 chosen.fetched_at == latest.fetched_at], "left_semi")
 
 
-def served_order(items: DataFrame, kinds: list[str], count: int, cursor: int = 0) -> DataFrame:
+def served_order(items: DataFrame, passes: DataFrame, kinds: list[str], count: int, cursor: int = 0) -> DataFrame:
     """Distinct item ids of each parent's latest pass at their first position,
     ranked by that position; ranks cursor+1 .. cursor+count kept."""
-    first = (latest_pass(items, kinds).groupBy("kind", "parent_id", "item_id")
+    first = (latest_pass(items, passes, kinds).groupBy("kind", "parent_id", "item_id")
              .agg(F.min("position").alias("position"), F.max("fetched_at").alias("fetched_at")))
     w = Window.partitionBy("kind", "parent_id").orderBy("position", "item_id")
     ranked = first.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where((F.col("rank") > cursor) & (F.col("rank") <= cursor + count))
 
 
-def first_positions(items: DataFrame, kind: str) -> DataFrame:
+def first_positions(items: DataFrame, passes: DataFrame, kind: str) -> DataFrame:
     """First position of each item in the latest pass of its parent."""
-    return (latest_pass(items, [kind]).groupBy("parent_id", "item_id")
+    return (latest_pass(items, passes, [kind]).groupBy("parent_id", "item_id")
             .agg(F.min("position").alias("position")))
 
 
-def comment_page(comments: DataFrame, items: DataFrame, kind: str, parent_col: str,
+def comment_page(comments: DataFrame, items: DataFrame, passes: DataFrame, kind: str, parent_col: str,
                  count: int, cursor: int = 0) -> DataFrame:
     """Comments of each parent in served order (first position in the latest
     pass; others after, by id), paged."""
-    pos = first_positions(items, kind).select(
+    pos = first_positions(items, passes, kind).select(
         F.col("parent_id").alias(parent_col), F.col("item_id").alias("comment_id"), "position")
     c = comments.where(F.col(parent_col).isNotNull()).join(pos, [parent_col, "comment_id"], "left")
     return take_per_parent(c, parent_col, [F.col("position").asc_nulls_last(), F.col("comment_id")],
@@ -101,7 +106,7 @@ def lookup(keys: DataFrame, creators: DataFrame, hashtags: DataFrame, sounds: Da
     return out.select("kind", "key_value", "entity_id", F.col("entity_id").isNotNull().alias("found"))
 
 
-def comment_stats(elements: DataFrame, sample: int = 20) -> DataFrame:
+def comment_stats(elements: DataFrame, passes: DataFrame, sample: int = 20) -> DataFrame:
     """Over each video's first ``sample`` served comments (latest pass, a
     repeated cid once at its first place): the most liked text (first 100
     code points, earliest wins ties), its likes, mean likes (2 dp), count."""
@@ -112,7 +117,7 @@ def comment_stats(elements: DataFrame, sample: int = 20) -> DataFrame:
         J.as_text(J.get(e, "$.text")).alias("text"),
         F.coalesce(J.as_int(J.get(e, "$.digg_count")), F.lit(0).cast("bigint")).alias("likes"),
     ).where(F.col("cid").isNotNull()).withColumn("item_id", F.col("cid"))
-    first = (latest_pass(c, ["comments"]).groupBy("parent_id", "cid")
+    first = (latest_pass(c, passes, ["comments"]).groupBy("parent_id", "cid")
              .agg(F.min_by(F.struct("position", "text", "likes"), "position").alias("s"))
              .select("parent_id", "cid", "s.*"))
     sampled = take_per_parent(first, "parent_id", [F.col("position"), F.col("cid")], sample, 0, "_rank")

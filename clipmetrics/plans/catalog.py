@@ -18,13 +18,24 @@ from clipmetrics.session import new_work_dir, use_utc
 from clipmetrics.sources import tables
 
 
+COMMENT_KINDS = ["comments", "replies"]
+PLAYLIST_KINDS = ["creator_playlists", "playlist_detail"]
+FEED_KINDS = ["trending", "related", "user_search", "video_search"]
+
+
 class Catalog:
-    """Normalised views of one folder of stored responses, built lazily."""
+    """Normalised views of one folder of stored responses, built lazily.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``kinds`` only responses of those kinds are read and parsed."""
+
+    def __init__(self, spark: SparkSession, root: str, kinds: list[str] | None = None):
         use_utc(spark)
         self.spark = spark
-        self.parsed = I.parse_bodies(tables.responses(spark, root))
+        stored = tables.responses(spark, root)
+        if kinds is not None:
+            stored = stored.where(F.col("kind").isin(*kinds))
+        self.passes = stored.select(*I.PASS_KEYS)
+        self.parsed = I.parse_bodies(stored)
         self.elements = I.feed_elements(self.parsed).persist()
         self._cache = {}
 
@@ -109,12 +120,12 @@ def build_hashtags(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def build_comments(spark: SparkSession, root: str) -> DataFrame:
     """Comment table with authors, likes and their video or parent comment."""
-    return Catalog(spark, root).comments
+    return Catalog(spark, root, COMMENT_KINDS).comments
 
 
 def build_playlists(spark: SparkSession, root: str) -> DataFrame:
     """Playlist table from creator playlist pages and playlist details."""
-    return Catalog(spark, root).playlists
+    return Catalog(spark, root, PLAYLIST_KINDS).playlists
 
 
 def embedded_videos(spark: SparkSession, root: str) -> DataFrame:
@@ -164,27 +175,32 @@ def sound_videos(spark: SparkSession, root: str, count: int = 30, cursor: int =
 
 def creator_playlists(spark: SparkSession, root: str, count: int = 20, cursor: int = 0) -> DataFrame:
     """Playlists of every creator, by playlist id, paged."""
-    p = Catalog(spark, root).playlists.where(F.col("creator_id").isNotNull())
+    p = Catalog(spark, root, PLAYLIST_KINDS).playlists.where(F.col("creator_id").isNotNull())
     page = R.take_per_parent(p, "creator_id", [F.col("playlist_id")], count, cursor)
     return page.select("creator_id", "playlist_id", "name", "rank")
 
 
+def _served(spark: SparkSession, root: str, kinds: list[str], count: int, cursor: int) -> DataFrame:
+    cat = Catalog(spark, root, kinds)
+    return R.served_order(cat.items, cat.passes, kinds, count, cursor)
+
+
 def playlist_videos(spark: SparkSession, root: str, count: int = 30, cursor: int = 0) -> DataFrame:
     """A playlist's videos in served order from its latest recorded pass."""
-    page = R.served_order(Catalog(spark, root).items, ["playlist_videos"], count, cursor)
+    page = _served(spark, root, ["playlist_videos"], count, cursor)
     return page.select(F.col("parent_id").alias("playlist_id"), F.col("item_id").alias("video_id"), "rank")
 
 
 def liked_videos(spark: SparkSession, root: str, count: int = 30, cursor: int = 0) -> DataFrame:
     """Videos each user has publicly liked, in served order of the latest pass."""
-    page = R.served_order(Catalog(spark, root).items, ["liked_videos"], count, cursor)
+    page = _served(spark, root, ["liked_videos"], count, cursor)
     return page.select(F.col("parent_id").alias("user_id"), F.col("item_id").alias("video_id"), "rank")
 
 
 def video_comments(spark: SparkSession, root: str, count: int = 20, cursor: int = 0) -> DataFrame:
     """Top-level comments of each video with their authors, in served order."""
     cat = Catalog(spark, root)
-    page = R.comment_page(cat.comments, cat.items, "comments", "video_id", count, cursor)
+    page = R.comment_page(cat.comments, cat.items, cat.passes, "comments", "video_id", count, cursor)
     names = cat.creators.select(F.col("user_id").alias("author_id"), F.col("username").alias("author_username"))
     return page.join(names, "author_id", "left").select(
         "video_id", "comment_id", "rank", "author_username", "likes", "text")
@@ -192,17 +208,14 @@ def video_comments(spark: SparkSession, root: str, count: int = 20, cursor: int
 
 def comment_replies(spark: SparkSession, root: str, count: int = 20, cursor: int = 0) -> DataFrame:
     """Replies of each comment in served order, paged."""
-    cat = Catalog(spark, root)
-    page = R.comment_page(cat.comments, cat.items, "replies", "parent_comment_id", count, cursor)
+    cat = Catalog(spark, root, COMMENT_KINDS)
+    page = R.comment_page(cat.comments, cat.items, cat.passes, "replies", "parent_comment_id", count, cursor)
     return page.select("parent_comment_id", "comment_id", "rank", "likes")
 
 
-FEED_KINDS = ["trending", "related", "user_search", "video_search"]
-
-
 def feed_results(spark: SparkSession, root: str, count: int = 30, cursor: int = 0) -> DataFrame:
     """Recorded results of trending, related and search feeds in served order."""
-    page = R.served_order(Catalog(spark, root).items, FEED_KINDS, count, cursor)
+    page = _served(spark, root, FEED_KINDS, count, cursor)
     return page.select("kind", "parent_id", "item_id", "rank", "fetched_at")
 
 
@@ -217,7 +230,8 @@ def entity_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_stats(spark: SparkSession, root: str, sample: int = 20) -> DataFrame:
     """Top comment and like statistics over the first served comments of each video."""
-    return R.comment_stats(Catalog(spark, root).elements, sample)
+    cat = Catalog(spark, root, ["comments"])
+    return R.comment_stats(cat.elements, cat.passes, sample)
 
 
 def trending_sounds(spark: SparkSession, root: str, min_videos: int = 5) -> DataFrame:

@@ -169,8 +169,8 @@ def attach_comment_stats(spark: SparkSession, root: str, always: bool = False) -
     use_utc(spark)
     cohorts = tables.cohorts(spark, root)
     chosen = C.collect(cohorts, tables.observations(spark, root))
-    parsed = I.parse_bodies(tables.responses(spark, root).where(F.col("kind") == "comments"))
-    stats = R.comment_stats(I.feed_elements(parsed))
+    stored = tables.responses(spark, root).where(F.col("kind") == "comments")
+    stats = R.comment_stats(I.feed_elements(I.parse_bodies(stored)), stored.select(*I.PASS_KEYS))
     return C.attach_comment_stats(chosen.select("cohort_id", "timepoint", "video_id"), stats, always)
 
 
