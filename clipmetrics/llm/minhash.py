@@ -1,8 +1,8 @@
 """Group near-duplicate texts with ProbMinHash signatures, banding and exact verification.
 
-A text's shingles of five words weigh 1 + ln(count). Each shingle sends arrivals to random registers as a Poisson
-process whose rate is its weight, and the first arrival at a register names the shingle there. Two texts agree in a
-register with the chance of their probability Jaccard similarity. A text stops once no later arrival can be first.
+Each distinct shingle of five words sends arrivals to random registers as a Poisson process, all at the same rate however
+often a text repeats them, and the first arrival at a register names the shingle there. So two texts agree in a register
+with the chance of the Jaccard similarity of their shingle sets. A text stops once no later arrival can be first.
 
 Texts that agree in all registers of a band meet in a bucket. There each is compared with a few leaders only, which
 every round draws anew, unless both are already known to belong together: first by signature, then exactly by the
@@ -58,15 +58,15 @@ def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([runs[whole], marks[short]]), np.concatenate([text[: len(runs)][whole], short]), marks
 
 
-def weighted(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text with their weights: hash, text, weight."""
+def distinct(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: hash, text."""
     key = (text.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20))
     order = np.argsort(key, kind="stable")
     _, first = ta.grouped(key[order])
-    return hashes[order][first], text[order][first], 1 + np.log(np.diff(np.append(first, len(key))))
+    return hashes[order][first], text[order][first]
 
 
-def signatures(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
+def signatures(hashes: np.ndarray, text: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
     """For each of ``n`` texts the shingle whose arrival was first at each register; 0 for texts without shingles."""
     first, named = np.full(n * registers, np.inf), np.zeros(n * registers, np.uint64)
     time, live, done = np.zeros(len(hashes)), np.arange(len(hashes)), 0
@@ -74,7 +74,7 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, n: int,
         more = int(np.clip(50_000 // len(live), 1, 128))  # few shingles are left: several arrivals of each at once
         number = (np.arange(done, done + more, dtype=np.uint64) * np.uint64(2) + np.uint64(1)) * _STEP
         drawn = ta.mix(hashes[live][:, None] + number)
-        wait = -np.log(((drawn >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53) / weight[live][:, None]
+        wait = -np.log(((drawn >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53)
         at = time[live][:, None] + np.cumsum(wait, 1)
         cell = text[live][:, None] * registers + (ta.mix(drawn) % np.uint64(registers)).astype(np.int64)
         soon = at < first[cell]
@@ -92,7 +92,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, offsets = ta.text_bytes(batch.column(1))
         for a, b in ta.slices(offsets, 1 << 20):
             hashes, text, marks = shingles(batch.column(1).slice(a, b - a))
-            named = signatures(*weighted(hashes, text), b - a)
+            named = signatures(*distinct(hashes, text), b - a)
             bands = named.reshape(b - a, BANDS, -1)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (b - a, BANDS))
             for k in range(bands.shape[2]):
@@ -112,7 +112,7 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
         sides = []
         for texts in (a.slice(k, 200), b.slice(k, 200)):
             hashes, text, _ = shingles(texts)
-            own, owner, _ = weighted(hashes, text)
+            own, owner = distinct(hashes, text)
             sides.append((own, np.searchsorted(owner, np.arange(len(texts) + 1))))
         (x, at_x), (y, at_y) = sides
         for i in range(len(at_x) - 1):

@@ -94,10 +94,16 @@ def test_near_duplicates(docs, rows):
 
 def test_signature_estimates_similarity():
     shared, own = np.arange(1, 801, dtype=np.uint64), [np.arange(k, k + 100, dtype=np.uint64) for k in (10_000, 20_000)]
-    a, b = (minhash.signatures(*minhash.weighted(repeats.ta.mix(np.concatenate([shared, x])), np.zeros(900, np.int64)), 1)[0] for x in own)
+    a, b = (minhash.signatures(*minhash.distinct(repeats.ta.mix(np.concatenate([shared, x])), np.zeros(900, np.int64)), 1)[0] for x in own)
     assert abs((a == b).mean() - 0.8) < 0.12
 
 
+def test_near_duplicates_of_which_one_repeats_a_line(spark):
+    shared, line = prose(11, 44), prose(12, 8)
+    df = spark.createDataFrame([(1, f"{shared} {line}"), (2, shared + f" {line}" * 400), (3, prose(13, 100))], "doc_id int, text string")
+    assert {r.doc_id: r.class_id for r in minhash.near_duplicates(df).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_languages_on_held_out_texts(spark):
     kinds = {"xx": "ba de fi go lu ma", "yy": "sch ung heit ein der keit", "zz": "eau oux ique tion ment les"}
     made = [(lang, prose(k, 40, s), k) for lang, s in kinds.items() for k in range(30)]
