@@ -6,8 +6,10 @@ with the chance of the Jaccard similarity of their shingle sets. A text stops on
 
 Texts that agree in all registers of a band meet in a bucket. There each is compared with a few leaders only, which
 every round draws anew, unless both are already known to belong together: first by signature, then exactly by the
-Jaccard similarity of the shingle sets. Rounds go on until one adds no link. Texts of the same words are one node
-from the start, so thousands of copies cost no more than one text.
+Jaccard similarity of the shingle sets. Rounds go on until one adds no link. Leaders may miss a pair among many texts
+that are only somewhat alike, so texts of buckets that are still divided then meet once more wherever they share one of
+their rarest shingles, which similar texts always do. Texts of the same words are one node from the start, so thousands
+of copies cost no more than one text.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipmetrics.llm import shards as sh
 from clipmetrics.llm import textarrays as ta
 from clipmetrics.session import new_work_dir
 
@@ -30,6 +33,8 @@ BANDS = 32
 LIKELY = 0.65
 #: Texts of a bucket that the others are compared with in a round, after the first.
 LEADERS = 3
+#: Texts of one root that share a shingle are joined in cells of about this many.
+CELL = 1000
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -159,6 +164,60 @@ def joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     return told.join(moved.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
 
 
+def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
+    """Every pair of texts of different roots that can be similar: a, b. ``nodes``: columns text, mark and root.
+
+    All shingles have one order, the rarest first. From the first shingle that two similar texts share, each still has
+    all that they share, so it stands early in both, and the shares left of both bound their similarity.
+    """
+    shards = sh.write_shards(nodes, "text", ["mark", "root"], "near-duplicates")
+    parts = sh.parts_for(shards)
+
+    def read(shard: sh.Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        buffers = [None, pa.py_buffer(shard.offsets.astype(np.int64)), pa.py_buffer(shard.data)]
+        hashes, text = distinct(*shingles(pa.Array.from_buffers(pa.large_binary(), len(shard.rows), buffers))[:2])
+        return *np.unique(hashes, return_inverse=True), text
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                own = sh.Shard.read(batch, k)
+                keys, code, _ = read(own)
+                yield sh.key_rows(own.number, keys, np.bincount(code, minlength=len(keys)), parts)
+
+    def early(shard: sh.Shard, totals: np.ndarray, _: np.ndarray) -> pa.Table:
+        keys, code, text = read(shard)
+        order = np.lexsort((code, totals[code], text))
+        # Codes follow the hashes, so shingles that are equally rare have the same order in every shard.
+        code, text = code[order], text[order]
+        sizes = np.bincount(text, minlength=len(shard.rows))
+        size, left, n = sizes[text], np.cumsum(sizes)[text] - np.arange(len(text)), totals[code].astype(np.int64)
+        stay = np.flatnonzero((n > 1) & (left >= similarity * size - 1e-6))
+        mark, root = (shard.rows.field(c).to_numpy()[text[stay]] for c in ("mark", "root"))
+        return pa.table({
+            "shingle": keys[code[stay]].view(np.int64), "root": root, "cell": mark % (n[stay] // CELL + 1), "mark": mark, "size": size[stay],
+            "rest": left[stay], "leads": left[stay] >= 2 * similarity / (1 + similarity) * size[stay] - 1e-6,
+        })
+
+    def written(df: DataFrame) -> DataFrame:
+        path = new_work_dir(nodes.sparkSession, "near-duplicates")
+        df.write.parquet(path)
+        return nodes.sparkSession.read.parquet(path)
+
+    counted = written(sh.totals(shards.mapInArrow(send, sh.KEYS)))
+    found = written(sh.with_totals(shards, counted, early, "shingle long, root long, cell long, mark long, size long, rest long, leads boolean"))
+    bound = f"least(rest_a, rest_b) >= {similarity / (1 + similarity)} * (size_a + size_b) - 1e-6"
+    # The shorter text of a pair has the shingle even earlier. Cells meet first, so texts of one root are never paired.
+    sides = {"a": found.filter("leads"), "b": found}
+    cells = {k: x.groupBy("shingle", "root", "cell").agg(F.min("size").alias("size"), F.max("rest").alias("rest")) for k, x in sides.items()}
+    left, right = (x.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("root", "cell", "size", "rest")]) for k, x in cells.items())
+    pairs = left.join(right, "shingle").filter(f"root_a != root_b and {bound}").select("shingle", "root_a", "cell_a", "root_b", "cell_b")
+    for k, x in sides.items():
+        own = x.select("shingle", F.col("mark").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("root", "cell", "size", "rest")])
+        pairs = pairs.join(own, ["shingle", f"root_{k}", f"cell_{k}"])
+    return pairs.filter(f"size_a <= size_b and {bound}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates of every text: doc_id, tag, mark, class_id, class_size.
 
@@ -187,6 +246,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     agree, similar = _agreement(), _similarity()
     signs, roots, tried, number = nodes.select("mark", "signature"), None, None, 0
+
+    def verified(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pairs compared by signature, and those of them that are similar."""
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        compared = written(pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").select("a", "b", agree("sign_a", "sign_b").alias("agree")))
+        read = compared.filter(F.col("agree") >= LIKELY).join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return compared, written(read.select("a", "b", similar("text_a", "text_b").alias("same")).filter(F.col("same") >= similarity))
+
     while True:
         held = buckets.withColumn("root", F.col("mark")) if roots is None else buckets.join(
             roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
@@ -197,16 +265,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         leaders = held.groupBy("bucket").agg(leading.alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
         met = held.join(leaders.filter("low < high"), "bucket").select("mark", "root", F.explode("leaders").alias("l"))
         pairs = met.filter("root != l.led").select(F.least("mark", "l.leader").alias("a"), F.greatest("mark", "l.leader").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        compared = written(pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").select("a", "b", agree("sign_a", "sign_b").alias("agree")))
-        read = compared.filter(F.col("agree") >= LIKELY).join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        found = written(read.select("a", "b", similar("text_a", "text_b").alias("same")).filter(F.col("same") >= similarity))
+        compared, found = verified(pairs)
+        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
         if found.isEmpty():
             break
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
         roots, number = written(joined(roots, found)), number + 1
 
+    divided = written(held.join(leaders.filter("low < high").select("bucket"), "bucket").select("mark", "root").distinct())
+    if not divided.isEmpty():
+        _, found = verified(sharing_rare_shingles(texts.join(divided, "mark"), similarity))
+        if not found.isEmpty():
+            roots = written(joined(roots, found))
+
     if roots is None:
         roots = nodes.select(F.col("mark").alias("node"), F.col("mark").alias("root")).limit(0)
     classed = signed.select("doc_id", "tag", "mark").join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))

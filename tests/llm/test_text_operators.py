@@ -98,6 +98,18 @@ def test_signature_estimates_similarity():
     assert abs((a == b).mean() - 0.8) < 0.12
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    template = prose(14, 200).split()
+    texts = {k: [*template, *prose(100 + k, 32).split()] for k in range(400)}
+    for k in range(30):
+        texts[1000 + k] = texts[k].copy()
+        for at in (30, 70, 110, 150):
+            texts[1000 + k][at] = f"changed{k}"
+    df = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id int, text string")
+    got = {r.doc_id: (r.class_id, r.class_size) for r in minhash.near_duplicates(df).collect()}
+    assert got == {k: (k % 1000, 2 if k % 1000 < 30 else 1) for k in texts}
+
+
 def test_near_duplicates_of_which_one_repeats_a_line(spark):
     shared, line = prose(11, 44), prose(12, 8)
     df = spark.createDataFrame([(1, f"{shared} {line}"), (2, shared + f" {line}" * 400), (3, prose(13, 100))], "doc_id int, text string")
