@@ -219,12 +219,13 @@ def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
-    """The class of near-duplicates of every text: doc_id, tag, mark, class_id, class_size.
+    """The class of near-duplicates of every text: doc_id, tag, mark, root, class_id, class_size.
 
     Texts are linked if the Jaccard similarity of their shingle sets is at least ``similarity``, and linked texts are of
     one class. ``class_id`` is the smallest id in the class, ``class_size`` its number of rows, ``tag`` and
     ``mark`` hashes of the text and of its words. One row for each row of ``docs``; repeated rows are copies of each other. A null or empty text, or one
-    without any word, is a class of its own; so is a row with a null id if it has no copy with an id.
+    without any word, is a class of its own; so is a row with a null id if it has no copy with an id. As ids may be null
+    or repeated, only ``root`` tells the classes of texts with words apart.
     """
     spark = docs.sparkSession
 
@@ -282,7 +283,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     classed = signed.select("doc_id", "tag", "mark").join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
     classes = classed.filter(worded).groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return classed.join(classes, "root", "left").select(
-        "doc_id", "tag", "mark", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
+        "doc_id", "tag", "mark", "root", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
 
 
 def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
@@ -291,7 +292,7 @@ def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sim
     Texts without words stay, each.
     """
     classes = near_duplicates(docs, text, doc_id, similarity).filter("mark != 0")
-    stay = classes.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag")).alias("x")).select(
+    stay = classes.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tag")).alias("x")).select(
         F.col("x.doc_id").alias("_stay_id"), F.col("x.tag").alias("_stay_tag"))
     tagged = docs.withColumn("_tag", F.xxhash64(F.col(text).cast("string")))
     worded = F.coalesce(F.regexp_like(F.col(text).cast("string"), F.lit(r"[0-9A-Za-z\x80-\x{10FFFF}]")), F.lit(False))

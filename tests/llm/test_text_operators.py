@@ -92,6 +92,12 @@ def test_near_duplicates(docs, rows):
     assert sorted(r.doc_id for r in kept) == [0, *range(4, len(rows))] and kept[0].asDict().keys() == set(docs.columns)
 
 
+def test_unlike_texts_with_null_or_repeated_ids_stay(spark):
+    texts = [(None, prose(21, 40)), (None, prose(22, 40)), (5, prose(23, 40)), (5, prose(24, 40)), (6, prose(24, 40))]
+    kept = minhash.one_of_each(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(t for _, t in texts[:4])
+
+
 def test_signature_estimates_similarity():
     shared, own = np.arange(1, 801, dtype=np.uint64), [np.arange(k, k + 100, dtype=np.uint64) for k in (10_000, 20_000)]
     a, b = (minhash.signatures(*minhash.distinct(repeats.ta.mix(np.concatenate([shared, x])), np.zeros(900, np.int64)), 1)[0] for x in own)
