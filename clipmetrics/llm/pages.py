@@ -20,29 +20,35 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements that never hold text to read.
-SILENT = "script style noscript template svg math iframe object textarea title select option canvas audio video"
+#: Elements without text to read that run to their end tag, whatever markup stands in them.
+RAW = "script style noscript iframe textarea title"
+#: Elements that hide all elements in them. They end with the element around them, if not before.
+SILENT = "template svg object select option canvas audio video annotation annotation-xml"
 #: Elements that run on within a line of text.
 INLINE = (
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
-    "time tt u var wbr"
+    "time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover semantics"
 )
 #: Elements that divide a page. Others, unless they have a name of their own, mostly are what their parent is.
 PARTS = "article aside body dialog fieldset footer form head header main nav section"
 VOID = "area base br col embed hr img input link meta param source track wbr"
 #: What an opening tag ends if it is still open: the tags on the right.
 ENDS = {
-    "li": "li p", "dt": "dt dd p", "dd": "dt dd p", "tr": "tr td th p", "td": "td th p", "th": "td th p", "option": "option",
+    "li": "li p", "dt": "dt dd p", "dd": "dt dd p", "tr": "tr td th p", "td": "td th p", "th": "td th p",
     "tbody": "tr td th thead tbody p", "body": "head",
 }
 
-_INLINE, _PARTS, _VOID = (frozenset(x.split()) for x in (INLINE, PARTS, VOID))
+_INLINE, _PARTS, _VOID, _SILENT = (frozenset(x.split()) for x in (INLINE, PARTS, VOID, SILENT))
+_SPACE = frozenset(["br", "mspace", "mtd"])
 _ENDS = {k: frozenset(v.split()) for k, v in ENDS.items()}
 _PARAGRAPH = frozenset(["p"])
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(SILENT.split()) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-z/!?][^>]*(?:>|\Z)""", re.IGNORECASE | re.DOTALL,
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW.split()) + r")(?=[\s/>])[^>]*>"
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>|<[a-z/!?][^>]*(?:>|\Z)""", re.IGNORECASE | re.DOTALL,
 )
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE) for tag in RAW.split()}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -58,17 +64,31 @@ class Page:
 
     def _build(self, source: str) -> None:
         stack, at, said, links = [0], 0, [], 0
-        for m in _MARKUP.finditer(source):
-            if m.start() > at:
+        hidden: list[str] = []  # a silent element and what is open in it
+        while m := _MARKUP.search(source, at):
+            if m.start() > at and not hidden:
                 said.append(source[at : m.start()])
                 if links:
                     self.linked[stack[-1]] += m.start() - at
             at = m.end()
+            if m[1]:
+                if "svg" not in hidden or not m[0].endswith("/>"):
+                    at = _RAW_END[m[1].lower()].search(source, at).end()
+                continue
             tag = (m[3] or "").lower()
+            if hidden and m[2] and tag not in hidden and any(self.tags[k] == tag for k in stack[1:]):
+                hidden.clear()
+            elif hidden or tag in _SILENT:
+                if tag == "option" and hidden[-1:] == ["option"] or m[2] and tag in hidden:
+                    while hidden.pop() != tag:
+                        pass
+                if tag and not m[2] and tag not in _VOID and not (m[0].endswith("/>") and "svg" in (tag, *hidden)):
+                    hidden.append(tag)
+                continue
             if not tag or tag in _INLINE:
                 if tag == "a":
                     links = 0 if m[2] else 1
-                elif tag == "br":
+                elif tag in _SPACE:
                     said.append(" ")
                 continue
             self._run(stack[-1], said)
@@ -90,7 +110,8 @@ class Page:
             self.linked.append(0)
             if tag not in _VOID:
                 stack.append(len(self.tags) - 1)
-        said.append(source[at:])
+        if not hidden:
+            said.append(source[at:])
         self._run(stack[-1], said)
 
     def _run(self, element: int, said: list[str]) -> None:

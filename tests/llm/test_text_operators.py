@@ -232,6 +232,16 @@ def test_main_text():
     assert model.extract(None) == model.extract("") == model.extract("<p") == ""
 
 
+@pytest.mark.parametrize("part, text", [
+    ('<svg class="icon" aria-label="a > b"/>', ""), ("<svg><title/><path d=''/></svg>", ""), ("<svg><g><text>no</text></g></svg>", ""),
+    ("<datalist id=d><option value=a>A<option value=b>B</datalist>", ""), ("<select><option>A<option>B</select>", ""),
+    ("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>", "\nIf x=2 holds."),
+])
+def test_main_text_goes_on_after_silent_elements(part, text):
+    page = f"<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>First words.</p>{part}<p>Last words.</p></article></body>"
+    assert pages.ContentModel(labelled_pages()).extract(page) == f"Title\nFirst words.{text}\nLast words."
+
+
 def test_chat_windows_read_back(spark, tokenizer):
     # Made-up turns, some with the template's own control strings.
     said = ["You help.", "<|end|> \\ hi", "a\\<|user|>", None, prose(1, 40), "", prose(2, 40), "bye", prose(3, 90)]
