@@ -2,8 +2,8 @@
 
 A signature is a regular expression over a text's words in lower case, one space apart. Three kinds are made from each
 licence's names (an SPDX tag, a statement that something is under it, its bare name), and others are sentences of
-licence texts. A text without any of the keywords is not looked at further; in the others, only the rules whose own
-keyword occurs are tried.
+licence texts. A text that has neither the word licence nor the keyword of a rule that does without it is not looked at
+further; in the others, only the rules whose own keyword occurs are tried.
 
 Rules run by priority. A match claims its words, so a lesser rule finds nothing inside them: "GNU Lesser General
 Public License" is not also the General Public License.
@@ -11,6 +11,7 @@ Public License" is not also the General Public License.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -43,6 +44,7 @@ bsd-2-clause | simplified | simplified bsd licen[cs]e
 bsd-3-clause | bsd | (?:3|three) clause bsd licen[cs]e
 bsd-3-clause | revised | (?:new or )?revised bsd licen[cs]e
 bsd-4-clause | bsd | (?:4|four) clause bsd licen[cs]e
+0bsd | zero | zero clause bsd licen[cs]e
 bsd | bsd | bsd (?:style )?licen[cs]e
 isc | isc | isc licen[cs]e
 mpl-2.0 | mozilla | mozilla public licen[cs]e v?(?:ersion )?2
@@ -74,7 +76,6 @@ ms-pl | microsoft | microsoft public licen[cs]e
 ms-rl | microsoft | microsoft reciprocal licen[cs]e
 wtfpl | wtfpl | wtfpl
 unlicense | unlicense | (?:the )?unlicense
-0bsd | zero | zero clause bsd licen[cs]e
 postgresql | postgresql | postgresql licen[cs]e
 ofl | font | (?:sil )?open font licen[cs]e
 odbl | database | open (?:data commons )?(?:open )?database licen[cs]e
@@ -99,6 +100,7 @@ cc | creative | creative commons licen[cs]e
 cc-by-nc-nd | cc | cc by nc nd
 cc-by-nc-sa | cc | cc by nc sa
 cc-by-nc | cc | cc by nc
+cc-by-nd | cc | cc by nd
 cc-by-sa | cc | cc by sa
 cc-by | cc | cc by
 public-domain | domain | (?:in|into|to) the public domain
@@ -150,10 +152,17 @@ def rules() -> list[tuple[str, str, str, int]]:
             words = " ".join(name.split(" ")).replace("gnu? ", "(?:gnu )?").replace("software? ", "(?:software )?").replace("qt? ", "(?:qt )?")
             made.append((label, key, f"(?<= ){before}{words}(?= )", priority))
         if priority == 3:
-            made += [(label, "spdx", f"(?<= ){before}{label.replace('-', ' ').replace('.', ' ')}(?= )", 3) for label in dict.fromkeys(r[0] for r in rows(LICENSES))]
+            made += [(label, "spdx", f"(?<= ){before}{label.replace('-', ' ').replace('.', ' ')}(?= )", 3) for label in sorted({r[0] for r in rows(LICENSES)}, key=lambda x: (-len(x), x))]
     return made
 
 
+def gate() -> str:
+    """Regular expression for what every text that a signature or phrase matches has in it."""
+    tables = [line.split(" | ") for line in (LICENSES + SENTENCES).splitlines() if line]
+    without = {key.strip() for _, key, words in tables if "licen" not in re.sub(r"\(\?:[^()]*\)\?", "", words)}
+    return f"(?i)licen[cs]e|(?<!{_WORD})(?:{'|'.join(sorted(without))})"
+
+
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then`` of a value that is worked out once."""
     return F.transform(F.array(value), then)[0]
@@ -177,7 +186,7 @@ def detections(text: Column) -> Column:
     base = {label: f"(?i)(?<!{_WORD}){_phrase(phrase)}(?!{_WORD})" for label, phrase in PHRASES.items()}
     every = "|".join(_phrase(p) for p in PHRASES.values())
     made = rules()
-    keywords = "|".join(sorted({key for _, key, _, _ in made}))
+    keywords = "|".join(sorted({key for _, key, _, _ in made}, key=lambda k: (-len(k), k)))
     table = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("key"), F.lit(c).alias("sign"), F.lit(d).alias("priority")) for a, b, c, d in made])
     empty = F.array().cast("array<string>")
 
@@ -185,7 +194,7 @@ def detections(text: Column) -> Column:
         return F.regexp_count(part, F.lit(_WORD + "+")).cast("long")
 
     def signatures(words: Column) -> Column:
-        found = F.array_distinct(F.regexp_extract_all(words, F.lit(f"(?<= )(?:{keywords})(?= )"), 0))
+        found = F.array_distinct(F.regexp_extract_all(words, F.lit(f"(?<= )(?:{keywords})(?=v?[0-9]* )"), 0))  # also "gplv2"
         start = F.struct(words.alias("rest"), empty.alias("labels"), F.lit(0).alias("priority"))
         return _let(found, lambda keys: F.aggregate(
             F.filter(table, lambda r: F.array_contains(keys, r["key"])), start,
@@ -195,7 +204,7 @@ def detections(text: Column) -> Column:
             )).otherwise(done),
         ))
 
-    gated = F.regexp_like(text, F.lit(rf"(?i)licen[cs]e|gpl|spdx|copying|rights|redistribut|permission|public|proprietary|altered|compliance|\bcc|wtfpl|cddl|cecill|commons"))
+    gated = F.regexp_like(text, F.lit(gate()))
     marks = F.when(gated, F.split(F.concat(F.lit(" "), text), f"(?i)(?<!{_WORD})(?=(?:{every})(?!{_WORD}))")).otherwise(F.array(F.lit("")))
     named = F.when(gated, F.filter(F.array(*[F.when(F.regexp_like(text, F.lit(p)), F.lit(label)) for label, p in base.items()]), lambda x: x.isNotNull())).otherwise(empty)
     plain = F.lower(F.concat(F.lit(" "), F.regexp_replace(text, _GAP + "+", " "), F.lit(" ")))

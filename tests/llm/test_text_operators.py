@@ -152,6 +152,20 @@ def test_licence_signatures(spark, text, labels):
     assert df.select(licenses.detections(F.col("t"))["labels"]).first()[0] == labels
 
 
+def test_every_licence_signature_finds_its_own_words(spark):
+    made = []
+    for label, _, sign, _ in licenses.rules():
+        text = sign.replace("(?<= )", "").replace("(?= )", "").replace("[a-z]+", "shield")
+        while "(?:" in text:
+            text = re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)\??", r"\1", text)
+        text = re.sub(r"\[(.)[^]]*\]", r"\1", text).replace("?", "")
+        assert re.search(sign, f" {text} ")
+        made.append((label, text))
+    made += [("eupl", "Released under the EUPL"), ("gpl-2.0", "GPLv2"), ("cc0", "To the extent possible under law, the author has waived all copyright")]
+    got = spark.createDataFrame(made, "label string, t string").select("label", "t", licenses.detections(F.col("t"))["labels"].alias("found")).collect()
+    assert [(r.label, r.t, r.found) for r in got if r.label not in r.found] == []
+
+
 @pytest.mark.parametrize("block", [1_000_000, 20])
 def test_benchmark_passages_equal_brute_force(spark, docs, rows, block):
     passage = rows[8][1].split()
