@@ -83,7 +83,7 @@ def find(terms: np.ndarray, texts: np.ndarray, query: tuple, slack: int) -> tupl
                 starts = starts[listed[np.minimum(at, len(listed) - 1)] == starts + offset]
             if len(close):
                 reach = len(order) - 1 + slack
-                at = np.searchsorted(listed, close - reach)
+                at = np.searchsorted(listed, np.maximum(close - reach, np.searchsorted(texts, texts[close])))
                 there = listed[np.minimum(at, len(listed) - 1)]
                 close = close[(np.abs(there - close) <= reach) & (texts[there] == texts[close])]
             if not len(starts) and not len(close):

@@ -191,6 +191,13 @@ def test_proximity_matches(spark):
     assert [(r.contamination["items"], r.contamination.near_items) for r in got] == [([], ["7"]), ([], [])]
 
 
+def test_proximity_match_in_first_words_after_a_text_with_the_same_word(spark):
+    df = spark.createDataFrame([(1, "so alpha"), (2, "beta alpha gamma delta epsilon and zeta eta theta iota kappa")], "doc_id int, text string").coalesce(1)
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    got = decontaminate.contamination(df, spark.createDataFrame([(7, item)], "item_id int, text string")).orderBy("doc_id").collect()
+    assert [r.contamination.near_items for r in got] == [[], ["7"]]
+
+
 def test_scores(spark, docs, rows):
     held = docs.withColumn("held", F.col("doc_id") % 4 == 1)
     got = {r.doc_id: r for r in scoring.score_texts(held, "held").collect()}
