@@ -105,15 +105,11 @@ def test_signature_estimates_similarity():
 
 
 def test_near_duplicates_among_texts_of_one_template(spark):
-    template = prose(14, 200).split()
-    texts = {k: [*template, *prose(100 + k, 32).split()] for k in range(400)}
-    for k in range(30):
-        texts[1000 + k] = texts[k].copy()
-        for at in (30, 70, 110, 150):
-            texts[1000 + k][at] = f"changed{k}"
-    df = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id int, text string")
+    # The two alike have only the template in common, so they meet only in buckets that hold many others.
+    template = prose(14, 200)
+    df = spark.createDataFrame([(k, f"{template} {prose(100 + k, 15 if k < 2 else 42)}") for k in range(800)], "doc_id int, text string")
     got = {r.doc_id: (r.class_id, r.class_size) for r in minhash.near_duplicates(df).collect()}
-    assert got == {k: (k % 1000, 2 if k % 1000 < 30 else 1) for k in texts}
+    assert got == {k: (0, 2) if k < 2 else (k, 1) for k in range(800)}
 
 
 def test_near_duplicates_of_which_one_repeats_a_line(spark):
