@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmetrics.llm import decontaminate, language, licenses, minhash, packing, pages, repeats, scoring
+from clipmetrics.llm import copies, decontaminate, language, licenses, minhash, packing, pages, repeats, scoring
 from clipmetrics.llm.page_samples import labelled_pages
 
 
@@ -72,3 +72,9 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur more than once."""
     found = repeats.remove_repeats(table(spark, root, "documents"), with_text=False)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def group_equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have the same text but for the case of A-Z, and which one of them stays."""
+    docs = table(spark, root, "documents").select("doc_id", "text", F.sha2(copies.normalised(F.col("text")), 256).alias("text_sha256"))
+    return copies.equal_texts(docs, keep=["text_sha256"]).select("doc_id", "copies.*", "text_sha256")
