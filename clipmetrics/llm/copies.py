@@ -41,7 +41,7 @@ def _split(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     shared = pieces.groupBy(*keys).count().filter("count > 1")
     shared.select(*keys, F.monotonically_increasing_id().alias("next")).write.parquet(shared_path)
     rest = F.when(F.col("next").isNotNull() & ~F.col("ended"), F.substring("rest", width + 1, LONGEST))
-    found = pieces.join(spark.read.parquet(shared_path), keys, "left")
+    found = pieces.join(spark.read.parquet(shared_path).hint("merge"), keys, "left")  # as many as texts: never broadcast
     found.select("row", F.monotonically_increasing_id().alias("mark"), F.col("next").alias("group"), rest.alias("rest")).write.parquet(split_path)
     split = spark.read.parquet(split_path)
     return split.filter("rest is null").select("row", "mark", "group"), split.filter("rest is not null").select("row", "group", "rest")
