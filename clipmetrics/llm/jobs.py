@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmetrics.llm import copies, decontaminate, language, licenses, minhash, packing, pages, repeats, scoring
+from clipmetrics.llm import copies, decontaminate, language, licenses, minhash, packing, pages, repeats, scoring, whitening
 from clipmetrics.llm.page_samples import labelled_pages
 
 
@@ -78,3 +78,12 @@ def group_equal_texts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents have the same text but for the case of A-Z, and which one of them stays."""
     docs = table(spark, root, "documents").select("doc_id", "text", F.sha2(copies.normalised(F.col("text")), 256).alias("text_sha256"))
     return copies.equal_texts(docs, keep=["text_sha256"]).select("doc_id", "copies.*", "text_sha256")
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of each embedding, one row for each."""
+    found = whitening.whiten(table(spark, root, "embeddings").select("vec_id", "embedding"), count=32)
+    rows = found.select("vec_id", "white", F.posexplode(F.arrays_zip("white.whitened", "white.explained")))
+    return rows.select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "white.n", "white.deviation", "col.whitened", "col.explained", "white.identity_error",
+    )
