@@ -95,6 +95,16 @@ def triage(parsed: DataFrame) -> DataFrame:
     return parsed.select("response_id", "kind", status.alias("status"), items.cast("bigint").alias("items"))
 
 
+def page_items(parsed: DataFrame) -> DataFrame:
+    """Per usable page: its elements and the name of the array that held them."""
+    v = F.col("v")
+    elems, name = page_array(v)
+    return parsed.where("usable").select(
+        "response_id", *PASS_KEYS, "page_no",
+        F.when(is_detail(F.col("kind")), F.array(detail_item(v, F.col("kind")))).otherwise(elems).alias("elems"),
+        F.when(is_detail(F.col("kind")), F.lit("detail")).otherwise(name).alias("array"))
+
+
 def page_offsets(parsed: DataFrame) -> DataFrame:
     """Per usable page: its elements, array name and the number of elements
     served before it in its pass (pages ordered by page_no, response_id).
@@ -102,12 +112,7 @@ def page_offsets(parsed: DataFrame) -> DataFrame:
     The running sum runs over a narrow page table (no bodies), partitioned by
     pass; then it is joined back to the pages on response_id.
     """
-    v = F.col("v")
-    elems, name = page_array(v)
-    pages = parsed.where("usable").select(
-        "response_id", *PASS_KEYS, "page_no",
-        F.when(is_detail(F.col("kind")), F.array(detail_item(v, F.col("kind")))).otherwise(elems).alias("elems"),
-        F.when(is_detail(F.col("kind")), F.lit("detail")).otherwise(name).alias("array"))
+    pages = page_items(parsed)
     sizes = pages.select("response_id", *PASS_KEYS, "page_no", F.coalesce(F.size("elems"), F.lit(0)).alias("n"))
     w = (Window.partitionBy(*PASS_KEYS).orderBy("page_no", "response_id")
          .rowsBetween(Window.unboundedPreceding, -1))
@@ -134,12 +139,17 @@ def feed_items(elements: DataFrame) -> DataFrame:
             .where(F.col("item_id").isNotNull()))
 
 
+def unplaced_elements(parsed: DataFrame) -> DataFrame:
+    """One row per element as in ``feed_elements``, without its place in the pass: entity tables don't need the
+    other pages of a pass."""
+    return page_items(parsed).select("response_id", *PASS_KEYS, "page_no", "array", F.posexplode("elems").alias("idx", "item"))
+
+
 def video_objects(elements: DataFrame) -> DataFrame:
     """Video objects of item lists and video details, with their occurrence keys."""
     is_video = F.col("array").isin(*VIDEO_ARRAYS) | (
         (F.col("array") == "detail") & (F.col("kind") == "video_detail"))
-    return elements.where(is_video).select(
-        "response_id", "kind", "parent_id", "fetched_at", "idx", "position", F.col("item").alias("o"))
+    return elements.where(is_video).drop("array", "page_no").withColumnRenamed("item", "o")
 
 
 def _latest(order_cols: list[str]) -> Column:
@@ -165,13 +175,13 @@ def client_stats(o: Column) -> Column:
     return F.when(J.is_nonempty_object(v2), v2).otherwise(J.get(o, "$.stats"))
 
 
-def build_videos(elements: DataFrame) -> DataFrame:
-    """Latest state of every video: author, sound, upload time, counters."""
+def video_records(elements: DataFrame) -> DataFrame:
+    """Every occurrence of a video: its key, its place in time and its state ``s``."""
     o = F.col("o")
     author_id, username = author_fields(o)
     st = client_stats(o)
     created = J.epoch_seconds(J.get(o, "$.createTime"))
-    rows = video_objects(elements).select(
+    return video_objects(elements).select(
         J.as_text(J.get(o, "$.id")).alias("video_id"), *LATEST,
         F.struct(
             author_id.alias("author_id"), username.alias("author_username"),
@@ -183,6 +193,11 @@ def build_videos(elements: DataFrame) -> DataFrame:
             J.as_int(J.get(st, "$.shareCount")).alias("shares"),
             F.coalesce(F.size(J.elements(o, "$.challenges")), F.lit(0)).alias("hashtag_count"),
             F.col("fetched_at")).alias("s")).where(F.col("video_id").isNotNull())
+
+
+def build_videos(elements: DataFrame) -> DataFrame:
+    """Latest state of every video: author, sound, upload time, counters."""
+    rows = video_records(elements)
     return rows.groupBy("video_id").agg(F.max_by("s", _latest(LATEST)).alias("s")).select("video_id", "s.*")
 
 
@@ -192,10 +207,8 @@ def _user_record(src: Column, id_path: str, sec_path: str, name_path: str) -> Co
                     J.as_text(J.get(src, name_path)).alias("username"))
 
 
-def build_creators(elements: DataFrame) -> DataFrame:
-    """One creator per user id from detail users, video authors, playlist
-    creators, comment authors and search results. The latest record wins; its
-    null fields are filled from the next latest record that has them."""
+def creator_records(elements: DataFrame) -> DataFrame:
+    """Every user in detail users, video authors, playlist creators, comment authors and search results."""
     e, k, arr = F.col("item"), F.col("kind"), F.col("array")
     author = J.get(e, "$.author")
     records = (
@@ -207,8 +220,14 @@ def build_creators(elements: DataFrame) -> DataFrame:
               _user_record(J.get(e, "$.creator"), "$.id", "$.secUid", "$.uniqueId"))
         .when(arr == "comments", _user_record(J.get(e, "$.user"), "$.uid", "$.sec_uid", "$.unique_id"))
         .when(arr == "user_list", _user_record(J.get(e, "$.user_info"), "$.user_id", "$.sec_uid", "$.unique_id")))
-    rows = (elements.select(records.alias("r"), *LATEST).select("r.*", *LATEST)
+    return (elements.select(records.alias("r"), *LATEST).select("r.*", *LATEST)
             .where(F.col("user_id").isNotNull()))
+
+
+def build_creators(elements: DataFrame) -> DataFrame:
+    """One creator per user id. The latest record wins; its null fields are
+    filled from the next latest record that has them."""
+    rows = creator_records(elements)
     order = _latest(LATEST)
 
     def latest_non_null(c):
@@ -217,13 +236,13 @@ def build_creators(elements: DataFrame) -> DataFrame:
                                        F.max("fetched_at").alias("last_seen"))
 
 
-def build_sounds(elements: DataFrame) -> DataFrame:
-    """Latest record of every sound from video music objects and sound details."""
+def sound_records(elements: DataFrame) -> DataFrame:
+    """Every sound in video music objects and sound details."""
     e = F.col("item")
     is_video = F.col("array").isin(*VIDEO_ARRAYS) | ((F.col("array") == "detail") & (F.col("kind") == "video_detail"))
     m = F.when(is_video, J.get(e, "$.music")).when(
         (F.col("array") == "detail") & (F.col("kind") == "sound_detail"), e)
-    rows = elements.select(
+    return elements.select(
         J.as_text(J.get(m, "$.id")).alias("sound_id"), *LATEST,
         F.struct(J.as_text(J.get(m, "$.title")).alias("title"),
                  J.as_text(J.get(m, "$.authorName")).alias("author_name"),
@@ -231,6 +250,11 @@ def build_sounds(elements: DataFrame) -> DataFrame:
                  J.as_int(J.get(m, "$.duration")).alias("duration"),
                  J.as_text(J.get(m, "$.playUrl")).alias("play_url")).alias("s")
     ).where(F.col("sound_id").isNotNull())
+
+
+def build_sounds(elements: DataFrame) -> DataFrame:
+    """Latest record of every sound."""
+    rows = sound_records(elements)
     return rows.groupBy("sound_id").agg(F.max_by("s", _latest(LATEST)).alias("s"),
                                         F.max("fetched_at").alias("last_seen")).select(
         "sound_id", "s.*", "last_seen")
@@ -248,6 +272,15 @@ def hashtag_bridge(elements: DataFrame) -> DataFrame:
     return tags.where(F.col("video_id").isNotNull() & F.col("hashtag_id").isNotNull())
 
 
+def hashtag_details(elements: DataFrame) -> DataFrame:
+    """Every stored detail of a hashtag, with its title."""
+    e = F.col("item")
+    return (elements.where((F.col("array") == "detail") & (F.col("kind") == "hashtag_detail"))
+            .select(J.as_text(J.get(e, "$.id")).alias("hashtag_id"),
+                    J.as_text(J.get(e, "$.title")).alias("title"), *LATEST)
+            .where(F.col("hashtag_id").isNotNull()))
+
+
 def build_hashtags(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(hashtags, bridge). Name from the latest hashtag detail, else the latest
     challenge title; video_count = distinct bridged videos."""
@@ -258,12 +291,7 @@ def build_hashtags(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     from_tags = tags.groupBy("hashtag_id").agg(
         F.max_by("title", F.when(F.col("title").isNotNull(), order)).alias("tag_title"),
         F.count_distinct("video_id").alias("video_count"))
-    e = F.col("item")
-    details = (elements.where((F.col("array") == "detail") & (F.col("kind") == "hashtag_detail"))
-               .select(J.as_text(J.get(e, "$.id")).alias("hashtag_id"),
-                       J.as_text(J.get(e, "$.title")).alias("title"), *LATEST)
-               .where(F.col("hashtag_id").isNotNull())
-               .groupBy("hashtag_id").agg(
+    details = (hashtag_details(elements).groupBy("hashtag_id").agg(
                    F.max_by("title", F.when(F.col("title").isNotNull(), order)).alias("detail_title")))
     hashtags = from_tags.join(details, "hashtag_id", "full").select(
         "hashtag_id", F.coalesce("detail_title", "tag_title").alias("name"),
@@ -271,10 +299,10 @@ def build_hashtags(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hashtags, bridge
 
 
-def build_comments(elements: DataFrame) -> DataFrame:
-    """Latest record of every comment with its video or parent comment."""
+def comment_records(elements: DataFrame) -> DataFrame:
+    """Every served comment with its video or parent comment."""
     e, k = F.col("item"), F.col("kind")
-    rows = elements.where((F.col("array") == "comments") & k.isin("comments", "replies")).select(
+    return elements.where((F.col("array") == "comments") & k.isin("comments", "replies")).select(
         J.as_text(J.get(e, "$.cid")).alias("comment_id"), *LATEST,
         F.struct(F.when(k == "comments", F.col("parent_id")).alias("video_id"),
                  F.when(k == "replies", F.col("parent_id")).alias("parent_comment_id"),
@@ -282,17 +310,22 @@ def build_comments(elements: DataFrame) -> DataFrame:
                  J.as_text(J.get(e, "$.text")).alias("text"),
                  J.as_int(J.get(e, "$.digg_count")).alias("likes")).alias("s")
     ).where(F.col("comment_id").isNotNull())
+
+
+def build_comments(elements: DataFrame) -> DataFrame:
+    """Latest record of every comment with its video or parent comment."""
+    rows = comment_records(elements)
     return rows.groupBy("comment_id").agg(F.max_by("s", _latest(LATEST)).alias("s"),
                                           F.max("fetched_at").alias("last_seen")).select(
         "comment_id", "s.video_id", "s.parent_comment_id", "s.author_id", "s.text", "s.likes", "last_seen")
 
 
-def build_playlists(elements: DataFrame) -> DataFrame:
-    """Latest record of every playlist from creator playlist pages and details."""
+def playlist_records(elements: DataFrame) -> DataFrame:
+    """Every playlist in creator playlist pages and details."""
     e, k = F.col("item"), F.col("kind")
     keep = ((F.col("array") == "playList") & (k == "creator_playlists")) | (
         (F.col("array") == "detail") & (k == "playlist_detail"))
-    rows = elements.where(keep).select(
+    return elements.where(keep).select(
         F.coalesce(J.nonempty_text(J.get(e, "$.id")), J.as_text(J.get(e, "$.mixId"))).alias("playlist_id"),
         *LATEST,
         F.struct(F.coalesce(J.nonempty_text(J.get(e, "$.name")), J.as_text(J.get(e, "$.mixName"))).alias("name"),
@@ -300,6 +333,11 @@ def build_playlists(elements: DataFrame) -> DataFrame:
                  J.as_text(J.get(e, "$.creator.id")).alias("creator_id"),
                  J.as_text(J.get(e, "$.cover")).alias("cover")).alias("s")
     ).where(F.col("playlist_id").isNotNull())
+
+
+def build_playlists(elements: DataFrame) -> DataFrame:
+    """Latest record of every playlist from creator playlist pages and details."""
+    rows = playlist_records(elements)
     return rows.groupBy("playlist_id").agg(F.max_by("s", _latest(LATEST)).alias("s"),
                                            F.max("fetched_at").alias("last_seen")).select(
         "playlist_id", "s.*", "last_seen")
