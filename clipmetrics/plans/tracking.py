@@ -15,7 +15,7 @@ from clipmetrics.operators import ingest as I
 from clipmetrics.operators import relations as R
 from clipmetrics.operators import series as S
 from clipmetrics.session import new_work_dir, use_utc
-from clipmetrics.sources import tables
+from clipmetrics.sources import snapshot_store, tables
 
 
 def cohort_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -73,7 +73,9 @@ def cohort_init(spark: SparkSession, root: str, as_of=None, count: int = 100,
     out = out or new_work_dir(spark, "cohorts")
     snap = chosen.select(cohort_id.alias("cohort_id"), F.lit("hour_0").alias("timepoint"),
                          *I.flatten_video(F.col("item"), F.col("fetched_at")))
-    snap.write.mode("overwrite").partitionBy("cohort_id", "timepoint").parquet(os.path.join(out, "snapshots"))
+    unit = spark.range(1).select(cohort_id.alias("cohort_id"), F.lit("hour_0").alias("timepoint"),
+                                 F.lit(latest).cast("timestamp").alias("collected_at"))
+    snapshot_store.write_snapshots(snap, unit, os.path.join(out, "snapshots"))
     n = chosen.count()
     manifest = chosen.groupBy().agg(F.sort_array(F.collect_list(F.struct("rank", "video_id"))).alias("m")).select(
         cohort_id.alias("cohort_id"), F.lit(as_of).cast("timestamp").alias("created_at"),
@@ -86,25 +88,34 @@ def cohort_init(spark: SparkSession, root: str, as_of=None, count: int = 100,
 
 def cohort_collect(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build every cohort's snapshots at each logged collection from raw
-    observations; writes the snapshots (one partition per cohort and
-    timepoint, replaced), the members found missing and the collection log."""
+    observations. Writes them to the snapshot store under ``out``, which
+    replaces each collected timepoint, also by no rows, and logs its row
+    count; the members found missing are written beside it."""
     use_utc(spark)
     cohorts = tables.cohorts(spark, root)
     chosen = C.collect(cohorts, tables.observations(spark, root)).persist()
     out = out or new_work_dir(spark, "collect")
     flat = C.flatten_collected(chosen)
-    (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cohort_id", "timepoint").parquet(os.path.join(out, "snapshots")))
+    snapshot_store.write_snapshots(flat, C.collection_log(cohorts), os.path.join(out, "snapshots"))
     C.missing_members(cohorts, chosen).write.mode("overwrite").parquet(os.path.join(out, "missing"))
-    log = C.collection_log(cohorts).select("cohort_id", "timepoint", "collected_at").join(
-        chosen.groupBy("cohort_id", "timepoint").agg(F.count(F.lit(1)).alias("rows")),
-        ["cohort_id", "timepoint"], "left").select(
-        "cohort_id", "timepoint", "collected_at", F.coalesce("rows", F.lit(0)).cast("bigint").alias("count"))
-    log.write.mode("overwrite").parquet(os.path.join(out, "collections"))
     return flat.select("cohort_id", "timepoint", "video_id", "collection_timestamp", "views", "likes",
                        "comments_count", "shares", "saves")
 
 
+def track_cohorts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One time series over every cohort: collect all logged timepoints from
+    raw observations into the snapshot store, read it back, and put the
+    snapshots already stored before them. The series with velocities is
+    written as CSV in the export column order."""
+    out = out or new_work_dir(spark, "track")
+    cohort_collect(spark, root, out)
+    collected = snapshot_store.read_snapshots(spark, os.path.join(out, "snapshots"))
+    series = S.with_velocity(S.merge_sources({"stored": tables.snapshots(spark, root), "collected": collected})).persist()
+    S.export_timeseries(series, os.path.join(out, "timeseries"))
+    return series.select("cohort_id", "video_id", "timepoint", "source", "hours_since_upload", "views", "likes",
+                         "views_velocity", "likes_velocity")
+
+
 def cohort_status(spark: SparkSession, root: str) -> DataFrame:
     """Progress of every cohort."""
     return C.status(tables.cohorts(spark, root))
