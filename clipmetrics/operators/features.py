@@ -11,7 +11,7 @@ the same path.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -146,6 +146,23 @@ def feature_columns(df: DataFrame, state: FeatureState, enc: DataFrame) -> DataF
                     *dummies).drop("_enc")
 
 
+LABELS = ["virality_score", "virality_score_log", "viral_tier", "tier_code"]
+
+
+def dataset(rows: DataFrame, state: FeatureState, enc: DataFrame) -> DataFrame:
+    """Everything a model needs of each training row: split, labels, category
+    and all features in deviations from the mean of the train rows. The
+    category is null where no train row has it."""
+    found = feature_columns(rows, replace(state, categories=[]), enc)
+    (coded,) = P.standardize_stats(found.where(F.col("split") == "train"), ["subcategory_encoded"]).collect() or [None]
+    mean, scale = (coded["mean"], coded["scale"]) if coded else (0.0, 1.0)
+    known = rows.where((F.col("split") == "train") & F.col("main_category").isNotNull()).select(
+        F.col("main_category").alias("category")).distinct()
+    found = found.join(known, F.col("main_category") == F.col("category"), "left")
+    return found.select("post_id", "split", *LABELS, "category", *[f"{c}_scaled" for c in NUMERIC_FEATURES],
+                        ((F.col("subcategory_encoded") - F.lit(mean)) / F.lit(scale)).alias("subcategory_encoded_scaled"))
+
+
 def assembled_columns(state: FeatureState) -> list[str]:
     """Assembled column names; the category indicators are positional
     (``_cat<i>``) so that any category text is a safe name. Reports use

@@ -27,7 +27,7 @@ from clipmetrics.operators import models as M
 from clipmetrics.operators import profile as P
 from clipmetrics.operators import requests as RQ
 from clipmetrics.session import new_work_dir, path_exists, use_utc, work_root
-from clipmetrics.sources import tables
+from clipmetrics.sources import dataset_store, tables
 
 # Trials per model kind in the seeded search (the space allows up to 50).
 TRIALS = {"forest_regressor": 3, "boosted_regressor": 2, "forest_classifier": 3, "boosted_classifier": 2}
@@ -209,20 +209,33 @@ def latest_or_train(spark: SparkSession, root: str) -> Bundle:
 # ---------------------------------------------------------------------------
 # Jobs.
 
-def post_feature_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Labelled train/val/test rows with state fitted on train only. Writes
-    the rows partitioned by run and split, and the fitted state."""
+def _store_dataset(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, str]:
+    """Store the model-ready rows of a new run, and the state fitted for them; returns the labelled rows and the run."""
     use_utc(spark)
     rows, state, enc = FE.build_training_rows(tables.posts(spark, root), "train")
-    out = out or new_work_dir(spark, "features")
     run_id = new_run_id()
-    result = rows.select("post_id", "split", "virality_score", "virality_score_log", "viral_tier", "tier_code")
-    result.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").partitionBy("run_id", "split").parquet(
-        os.path.join(out, "dataset"))
-    enc.write.mode("overwrite").parquet(os.path.join(out, "state", run_id, "encoding"))
-    spark.createDataFrame([(state.to_json(),)], "state string").write.mode("overwrite").json(
-        os.path.join(out, "state", run_id, "feature_state"))
-    return result
+    folder = os.path.join(out, "state", run_id)
+    enc.write.parquet(os.path.join(folder, "encoding"))
+    spark.createDataFrame([(state.to_json(),)], "state string").write.json(os.path.join(folder, "feature_state"))
+    dataset_store.write_dataset(FE.dataset(rows, state, enc), os.path.join(out, "dataset"), run_id)
+    return rows, run_id
+
+
+def post_feature_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Labelled train/val/test rows with state fitted on train only. Stores
+    them with their features as a run, and the fitted state beside them."""
+    rows, _ = _store_dataset(spark, root, out or new_work_dir(spark, "features"))
+    return rows.select("post_id", "split", *FE.LABELS)
+
+
+def training_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store a run's model-ready dataset and read the latest run back: labels,
+    category and scaled features of every row, enough to train from."""
+    out = out or new_work_dir(spark, "features")
+    _store_dataset(spark, root, out)
+    return dataset_store.read_dataset(spark, os.path.join(out, "dataset")).select(
+        "post_id", "split", "virality_score_log", "viral_tier", "category", *[f"{c}_scaled" for c in FE.NUMERIC_FEATURES],
+        "subcategory_encoded_scaled")
 
 
 def train_virality_models(spark: SparkSession, root: str) -> DataFrame:
