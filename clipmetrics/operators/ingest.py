@@ -451,9 +451,9 @@ def _script_json(html: Column, tag: str) -> tuple[Column, Column, Column]:
     return start > 0, end > 0, F.substr(rest, F.lit(1), end - 1)
 
 
-def embedded_videos(pages: DataFrame) -> DataFrame:
-    """The embedded video object of each stored page, or a reject reason:
-    no_tag, unclosed_tag, invalid_json, bad_status, no_item."""
+def page_videos(pages: DataFrame) -> DataFrame:
+    """The embedded video object ``item`` of each stored page, or a reject
+    reason: no_tag, unclosed_tag, invalid_json, bad_status, no_item."""
     html = F.col("html")
     vid = F.split_part(F.substr(F.col("url"), F.instr(F.col("url"), "/video/") + F.lit(7)), F.lit("?"), F.lit(1))
     vid = F.when(F.col("url").contains("/video/"), vid)
@@ -472,9 +472,14 @@ def embedded_videos(pages: DataFrame) -> DataFrame:
               .when(doc.isNull(), "invalid_json")
               .when(~s_has & status.isNotNull() & ~_is_zero(status), "bad_status")
               .when(~J.present(item), "no_item"))
-    st = client_stats(F.col("_item"))
-    return pages.select("page_id", item.alias("_item"), reason.alias("reject_reason")).select(
+    return pages.select("page_id", "fetched_at", item.alias("item"), reason.alias("reject_reason"))
+
+
+def embedded_videos(pages: DataFrame) -> DataFrame:
+    """Id and views of the video embedded in each stored page, or why there is none."""
+    st = client_stats(F.col("item"))
+    return page_videos(pages).select(
         "page_id",
-        F.when(F.col("reject_reason").isNull(), J.as_text(J.get(F.col("_item"), "$.id"))).alias("item_id"),
+        F.when(F.col("reject_reason").isNull(), J.as_text(J.get(F.col("item"), "$.id"))).alias("item_id"),
         F.when(F.col("reject_reason").isNull(), J.as_int(J.get(st, "$.playCount"))).alias("views"),
         "reject_reason")

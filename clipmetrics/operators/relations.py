@@ -173,3 +173,34 @@ def sound_performance(videos: DataFrame, sounds: DataFrame) -> DataFrame:
         "sound_id", "video_id", "views", engagement_rate().alias("engagement_rate"))
     names = sounds.select("sound_id", F.col("title").alias("name"))
     return _group_performance(rows, "sound_id", names)
+
+
+def hashtag_pairs(bridge: DataFrame) -> DataFrame:
+    """Hashtags that share a video, with their lift over chance.
+
+    Pairs are built per video, from its few hashtags, and counted before they
+    are shuffled; so a hashtag on very many videos fills no task."""
+    tags = bridge.select("video_id", "hashtag_id").distinct()
+    per_video = tags.groupBy("video_id").agg(F.array_sort(F.collect_set("hashtag_id")).alias("tags"))
+    n = per_video.count()
+    pairs = per_video.select(F.posexplode("tags").alias("at", "hashtag_a"), "tags").select(
+        "hashtag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("hashtag_b"))
+    both = pairs.groupBy("hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("videos_both"))
+    videos = tags.groupBy("hashtag_id").agg(F.count(F.lit(1)).alias("videos"))
+    for side in ("a", "b"):
+        both = both.join(videos.select(F.col("hashtag_id").alias(f"hashtag_{side}"), F.col("videos").alias(f"videos_{side}")), f"hashtag_{side}")
+    lift = F.col("videos_both") * F.lit(float(n)) / (F.col("videos_a").cast("double") * F.col("videos_b"))
+    return both.select("hashtag_a", "hashtag_b", "videos_a", "videos_b", "videos_both", lift.alias("lift"))
+
+
+def sound_adoption(videos: DataFrame) -> DataFrame:
+    """New videos of each sound per week (from Monday, UTC), beside the week before, all so far, and the week's share."""
+    dated = videos.where(F.col("sound_id").isNotNull() & F.col("create_time").isNotNull())
+    weekly = dated.groupBy("sound_id", F.to_date(F.date_trunc("week", "create_time")).alias("week_start")).agg(F.count(F.lit(1)).alias("new_videos"))
+    by_sound = Window.partitionBy("sound_id").orderBy("week_start")
+    follows = F.lag("week_start").over(by_sound) == F.date_sub("week_start", 7)
+    totals = weekly.groupBy("week_start").agg(F.sum("new_videos").alias("_all"))
+    grown = weekly.select("*", F.when(follows, F.lag("new_videos").over(by_sound)).otherwise(F.lit(0)).cast("bigint").alias("previous_week"),
+                          F.sum("new_videos").over(by_sound).alias("total_videos"))
+    return grown.join(totals, "week_start").select("sound_id", "week_start", "new_videos", "previous_week", "total_videos",
+                                                   (F.col("new_videos") / F.col("_all")).alias("share"))

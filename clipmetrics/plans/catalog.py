@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipmetrics.operators import coverage, history
 from clipmetrics.operators import ingest as I
 from clipmetrics.operators import relations as R
 from clipmetrics.session import new_work_dir, use_utc
@@ -256,3 +257,27 @@ def sound_performance(spark: SparkSession, root: str) -> DataFrame:
     engagement rate in their latest state, with the sound's title."""
     cat = Catalog(spark, root)
     return R.sound_performance(cat.videos, cat.sounds)
+
+
+def hashtag_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Which hashtags are used together more often than chance."""
+    _, bridge = Catalog(spark, root).hashtags_and_bridge
+    return R.hashtag_pairs(bridge)
+
+
+def sound_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """How often each sound is used in new videos, week by week."""
+    return R.sound_adoption(Catalog(spark, root).videos)
+
+
+def video_history(spark: SparkSession, root: str) -> DataFrame:
+    """Views of every video over time from feeds, pages, observations and snapshots."""
+    elements = I.unplaced_elements(I.parse_bodies(tables.responses(spark, root)))
+    use_utc(spark)
+    return history.video_history(elements, tables.video_pages(spark, root), tables.observations(spark, root), tables.snapshots(spark, root))
+
+
+def payload_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields the raw video payloads have, how often, of which types and since when."""
+    use_utc(spark)
+    return coverage.payload_coverage(tables.observations(spark, root))

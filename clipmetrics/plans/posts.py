@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmetrics.functions import engagement as E
+from clipmetrics.operators import phrases
 from clipmetrics.operators import profile as P
 from clipmetrics.session import use_utc
 from clipmetrics.sources import tables
@@ -164,6 +165,12 @@ def tier_labels(spark: SparkSession, root: str) -> DataFrame:
                     F.lit(hi).cast("double").alias("mega_threshold"))
 
 
+def hook_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Words and word pairs in hooks, and how much more often than all posts those with them are mega-viral."""
+    scored, lo, hi = _tiered(spark, root)
+    return phrases.phrase_lift(scored.select("text_hook", "virality_score", P.tier_column(lo, hi).alias("viral_tier")))
+
+
 def tier_profile(spark: SparkSession, root: str) -> DataFrame:
     """Size, share and mean engagement of each tier."""
     scored, lo, hi = _tiered(spark, root)
