@@ -4,12 +4,11 @@ Each distinct shingle of five words sends arrivals to random registers as a Pois
 often a text repeats them, and the first arrival at a register names the shingle there. So two texts agree in a register
 with the chance of the Jaccard similarity of their shingle sets. A text stops once no later arrival can be first.
 
-Texts that agree in all registers of a band meet in a bucket. There each is compared with a few leaders only, which
-every round draws anew, unless both are already known to belong together: first by signature, then exactly by the
-Jaccard similarity of the shingle sets. Rounds go on until one adds no link. Leaders may miss a pair among many texts
-that are only somewhat alike, so texts of buckets that are still divided then meet once more wherever they share one of
-their rarest shingles, which similar texts always do. Texts of the same words are one node from the start, so thousands
-of copies cost no more than one text.
+Texts that agree in all registers of a band meet in a bucket. There each is compared with one leader: first by
+signature, then exactly by the Jaccard similarity of the shingle sets. That joins most groups. A leader misses pairs
+among texts that are only somewhat like it, so texts of buckets that are still divided then meet once more wherever they
+share one of their rarest shingles, which similar texts always do. Texts of the same words are one node from the start,
+so thousands of copies cost no more than one text.
 """
 
 from __future__ import annotations
@@ -31,8 +30,6 @@ REGISTERS = 192
 BANDS = 32
 #: Pairs whose signatures agree in a smaller share of registers are not read in full (five standard deviations).
 LIKELY = 0.65
-#: Texts of a bucket that the others are compared with in a round, after the first.
-LEADERS = 3
 #: Texts of one root that share a shingle are joined in cells of about this many.
 CELL = 1000
 
@@ -246,35 +243,25 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     texts = written(rows.select("tag", "text").join(met.select("mark", "tag"), "tag").groupBy("mark").agg(F.first("text").alias("text")))
 
     agree, similar = _agreement(), _similarity()
-    signs, roots, tried, number = nodes.select("mark", "signature"), None, None, 0
-
-    def verified(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The pairs compared by signature, and those of them that are similar."""
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        compared = written(pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").select("a", "b", agree("sign_a", "sign_b").alias("agree")))
-        read = compared.filter(F.col("agree") >= LIKELY).join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return compared, written(read.select("a", "b", similar("text_a", "text_b").alias("same")).filter(F.col("same") >= similarity))
-
-    while True:
-        held = buckets.withColumn("root", F.col("mark")) if roots is None else buckets.join(
-            roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-        # At first most buckets of a large group share their leader; later few texts are left, and each bucket draws several.
-        drawn = F.pmod("bucket", F.lit(2)) if number == 0 else F.col("bucket")
-        draws = [F.xxhash64("mark", drawn, F.lit(number), F.lit(k)) for k in range(1 if number == 0 else LEADERS)]
-        leading = F.array(*[F.struct(F.min_by("mark", d).alias("leader"), F.min_by("root", d).alias("led")) for d in draws])
-        leaders = held.groupBy("bucket").agg(leading.alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
-        met = held.join(leaders.filter("low < high"), "bucket").select("mark", "root", F.explode("leaders").alias("l"))
-        pairs = met.filter("root != l.led").select(F.least("mark", "l.leader").alias("a"), F.greatest("mark", "l.leader").alias("b")).distinct()
-        compared, found = verified(pairs)
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        if found.isEmpty():
-            break
-        roots, number = written(joined(roots, found)), number + 1
-
-    divided = written(held.join(leaders.filter("low < high").select("bucket"), "bucket").select("mark", "root").distinct())
+    signs = nodes.select("mark", "signature")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar, first by signature and then exactly."""
+        likely = written(pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").filter(agree("sign_a", "sign_b") >= LIKELY).select("a", "b"))
+        read = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return written(read.select("a", "b", similar("text_a", "text_b").alias("same")).filter(F.col("same") >= similarity))
+
+    # Buckets of a large group draw one of two orders, so most of them share their leader and texts meet it once.
+    leaders = buckets.groupBy("bucket").agg(F.min_by("mark", F.xxhash64("mark", F.pmod("bucket", F.lit(2)))).alias("leader"))
+    led = buckets.join(leaders, "bucket").filter("mark != leader")
+    found = verified(led.select(F.least("mark", "leader").alias("a"), F.greatest("mark", "leader").alias("b")).distinct())
+    roots = None if found.isEmpty() else written(components(found))
+    held = buckets.withColumn("root", F.col("mark")) if roots is None else buckets.join(
+        roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
+    mixed = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    divided = written(held.join(mixed.select("bucket"), "bucket").select("mark", "root").distinct())
     if not divided.isEmpty():
-        _, found = verified(sharing_rare_shingles(texts.join(divided, "mark"), similarity))
+        found = verified(sharing_rare_shingles(texts.join(divided, "mark"), similarity))
         if not found.isEmpty():
             roots = written(joined(roots, found))
 

@@ -35,6 +35,8 @@ ANCHOR = 16
 SPARSE = 64
 #: Strings around an anchor with more occurrences don't go to one shard.
 COMMON = 10_000
+#: A suffix array takes about 65 times the memory of its text, so groups of strings are small.
+GROUPS_A_PART = 4
 
 _REACH = LENGTH - ANCHOR
 _LIMIT = np.uint64(2**64 // SPARSE)
@@ -218,16 +220,17 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """
     n = len(data)
     words = ta.eights(data).byteswap()
-    order = np.argsort(words, kind="stable")
-    keys, first = ta.grouped(words[order])
-    rank = np.empty(n + 1, np.int64)
+    order = np.argsort(words, kind="stable").astype(np.int32)
+    _, first = ta.grouped(words[order])
+    del words
+    rank = np.empty(n + 1, np.int32)
     size = np.diff(np.append(first, n))
-    rank[order] = np.repeat(first, size)
+    rank[order] = np.repeat(first.astype(np.int32), size)
     rank[n], known = -1, 8
     slots = np.flatnonzero(np.repeat(size, size) > 1)
     while len(slots):
-        own = order[slots]
-        key = (rank[own] << 32) + rank[np.minimum(own + known, n)] + 1
+        own = order[slots].astype(np.int64)
+        key = (rank[own].astype(np.int64) << 32) + rank[np.minimum(own + known, n)] + 1
         by = np.argsort(key, kind="stable")
         order[slots], key = own[by], key[by]
         _, first = ta.grouped(key)
@@ -244,11 +247,13 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     bytes in front are equal. So only places where they differ are compared, eight bytes at a time.
     """
     n = len(data)
-    before = np.full(n, -1, np.int64)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
     front = np.concatenate([[0], data[:-1]])
-    fresh = np.flatnonzero((before <= 0) | (np.arange(n) == 0) | (front != front[np.maximum(before, 0)]))
-    common, words = np.zeros(n, np.int64), ta.eights(data)
+    differs = (before <= 0) | (front != front[np.maximum(before, 0)])
+    differs[:1] = True
+    fresh = np.flatnonzero(differs)
+    common, words = np.zeros(n, np.int32), ta.eights(data)
     live, at = fresh[before[fresh] >= 0], 0
     while len(live):
         a, b = live + at, before[live] + at
@@ -258,8 +263,9 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         same = np.where(differ == 0, 8, np.log2((differ & (~differ + np.uint64(1))).astype(np.float64).clip(1)).astype(np.int64) // 8)
         common[live] += np.minimum(same, n - np.maximum(a, b))
         live, at = live[same == 8], at + 8
-    source = np.repeat(fresh, np.diff(np.append(fresh, n)))
-    return np.maximum(common[source] - (np.arange(n) - source), 0)[order]
+    del words, before, differs
+    source = np.repeat(fresh.astype(np.int32), np.diff(np.append(fresh, n)))
+    return np.maximum(common[source] - (np.arange(n, dtype=np.int32) - source), 0)[order]
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -268,13 +274,14 @@ def _compare(table: pa.Table) -> pa.Table:
     for k, (blob, text) in enumerate(zip(table["places"].to_pylist(), table["text"])):
         runs = np.frombuffer(blob, "<i4").reshape(-1, 2).astype(np.int64)
         who, number = ta.ragged(runs[:, 1])
-        source.append(np.full(len(who), k))
-        places.append(runs[who, 0] + number)
+        source.append(np.full(len(who), k, np.int32))
+        places.append((runs[who, 0] + number).astype(np.int32))
         starts.append((at + np.cumsum(runs[:, 1] + LENGTH - 1) - runs[:, 1] - LENGTH + 1)[who] + number)
         texts.append(np.frombuffer(pa.decompress(text.as_buffer(), int((runs[:, 1] + LENGTH - 1).sum()), "zstd"), np.uint8))
         at += len(texts[-1])
     data = np.concatenate(texts)
     source, place, start = (np.concatenate(x) for x in (source, places, starts))
+    del texts, places, starts
     asked = (table["kind"].to_numpy() == SENT)[source]
     # Copies on offer matter only where a string with the same smallest anchor is in question.
     hashes = anchor_hashes(data)
@@ -282,6 +289,7 @@ def _compare(table: pa.Table) -> pa.Table:
     low, _ = _smallest(at, hashes[at], start, len(data))
     keep = asked | np.isin(low, np.unique(low[asked]))
     source, place, start, asked = source[keep], place[keep], start[keep], asked[keep]
+    del hashes, at, low, keep
     if not asked.any():
         return table.select(["shard", "places"]).slice(0, 0)
 
@@ -325,10 +333,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: list[str] = ["doc_
     spark = docs.sparkSession
     shards = sh.write_shards(docs, text, keep, "repeats", ta.SLICE_BYTES // 2)
     parts = sh.parts_for(shards)
+    groups = GROUPS_A_PART * parts
     counted = sh.totals(shards.mapInArrow(lambda batches: _send(batches, parts), sh.KEYS))
-    sifted = sh.with_totals(shards, counted, lambda shard, totals, first: _sift(shard, totals, first, 2 * parts), FOUND)
+    sifted = sh.with_totals(shards, counted, lambda shard, totals, first: _sift(shard, totals, first, groups), FOUND)
     # Strings sent and offered meet in one group; what is sure already stays with its shard.
-    meeting = F.when(F.col("kind") == SURE, F.col("shard")).otherwise(F.when(F.col("kind") == MERGED, -1 - F.col("part")).otherwise(-1 - 2 * parts - F.col("part")))
+    meeting = F.when(F.col("kind") == SURE, F.col("shard")).otherwise(F.when(F.col("kind") == MERGED, -1 - F.col("part")).otherwise(-1 - groups - F.col("part")))
     repeated = sifted.withColumn("meeting", meeting).groupBy("meeting").applyInArrow(lambda table: _resolve(table), "shard long, places binary")
 
     inner = shards.schema["rows"].dataType.elementType
