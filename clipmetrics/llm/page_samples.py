@@ -29,6 +29,12 @@ def paragraphs(k: int) -> str:
     parts = [f"<{t}>{(SENTENCE * (1 + (i * k) % 9))[: 4 + 37 * ((i * 5 + k) % 17)]}</{t}>" for i, t in enumerate(kinds)]
     table = "<table><tr><th>Year<td>1</tr><tr><td>Filler words<td>23</tr></table>"
     lists = f"<ul><li>{SENTENCE}</li><li>Short</li></ul><ol><li>One<li>{SENTENCE}</ol><dl><dt>Term<dd>{SENTENCE}</dl>"
+    if k % 4 == 1:  # paragraphs that are one link, and references
+        parts[1::2] = [f"<p><a href=/{i}>{SENTENCE[: 9 + 12 * (i % 6)]}</a></p>" for i in range(len(parts[1::2]))]
+    if k % 4 == 2:
+        lists += "<ol>" + "".join(f"<li><a href=/{i}>{SENTENCE[:30]}</a></li>" for i in range(2 + k % 9)) + "</ol>"
+    if k % 5 == 3:  # many short lines, as in verse
+        lists += "".join(f"<p>{SENTENCE[: 4 + i % 12]}</p>" for i in range(10 * (k % 7)))
     return "".join(parts[: 3 + k % 10]) + (lists if k % 3 == 0 else "") + (table if k % 4 == 0 else "") + f"<div>{SENTENCE}</div>" * (k % 5 == 0)
 
 
@@ -57,3 +63,8 @@ def labelled_pages() -> Iterator[tuple[str, frozenset[str]]]:
             f'{surrounding(*before, k)}<{tag} class="labelled{name}"><h1>Filler title</h1>{paragraphs(k)}{inside}{paragraphs(k + 3)}</{tag}>'
             f"{surrounding(*after, k + 1)}<aside>{SENTENCE}</aside><footer>&copy; {SENTENCE * (k % 3)}</footer></body></html>"
         ), frozenset(["labelled"])
+        if k % 4 == 0:  # an article without any element of its own
+            yield (
+                f'<html><body class="labelled">{surrounding(*before, k, " skipped") if k % 8 else ""}<h1>Filler title</h1>{paragraphs(k + 1)}'
+                f"{surrounding(*after, k + 1, ' skipped') if k % 8 else ''}</body></html>"
+            ), frozenset(["labelled"])
