@@ -350,39 +350,84 @@ FROM l JOIN c USING (cohort_id) GROUP BY l.cohort_id, video_id
 """
 
 
+def _first_test_cohort(pairs: DataFrame, test_share: float) -> str | None:
+    """The first of the last ``test_share`` of distinct cohort ids in text order (rounded down, at least one)."""
+    ids = pairs.select("cohort_id").distinct()
+    n_test = max(1, int(ids.count() * test_share))
+    # Top-k of the ids, merged from per-partition top-k: no full id list on the driver.
+    return ids.orderBy(F.col("cohort_id").desc()).limit(n_test).agg(F.min("cohort_id")).first()[0]
+
+
+def _growth_rows(rows: DataFrame) -> DataFrame:
+    """The hour_1 state as a feature vector, and the view gain to hour_24."""
+    from pyspark.ml.feature import VectorAssembler
+
+    numbers = rows.withColumn("_verified", F.col("creator_verified").cast("int"))
+    feats = ["_verified" if c == "creator_verified" else c for c in C.HORIZON_FEATURES]
+    return VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(
+        numbers.withColumn("gain", (F.col("views_24") - F.col("views")).cast("double")))
+
+
+def _fit_growth(pairs: DataFrame, path: str) -> bool:
+    """Fit the growth model on ``pairs`` and save it; False if there are none to learn from.
+
+    Boosted trees with absolute loss fit the median view gain, which keeps the
+    few series that stall or reset from dragging every prediction."""
+    from pyspark.ml.regression import GBTRegressor
+
+    data = _growth_rows(pairs).where(F.col("gain").isNotNull()).persist()
+    if data.isEmpty():
+        return False
+    GBTRegressor(featuresCol="features", labelCol="gain", lossType="absolute", maxIter=60, maxDepth=2,
+                 seed=42).fit(data).write().overwrite().save(path)
+    return True
+
+
+def _growth_forecast(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` with ``predicted`` hour_24 views by the saved model: hour_1 views plus the predicted gain, at least 0."""
+    from pyspark.ml.regression import GBTRegressionModel
+
+    told = GBTRegressionModel.load(path).transform(_growth_rows(rows))
+    return told.withColumn("predicted", F.greatest(F.lit(0.0), F.col("views") + F.col("prediction")))
+
+
 def train_growth_model(spark: SparkSession, root: str, test_share: float = 0.2,
                        out: str | None = None) -> DataFrame:
     """Learn hour_24 views from the hour_1 state of tracked videos.
 
-    The model is a boosted-tree regressor with absolute loss on the view gain
-    (hour_24 views minus hour_1 views); a prediction is hour_1 views plus the
-    predicted gain. Absolute loss fits the median gain, which keeps the few
-    series that stall or reset from dragging every prediction, and a video
-    without measured velocity is predicted to hold its views. Cohorts among
-    the last ``test_share`` of distinct cohort ids (text order, rounded down,
-    at least one) are held out. Saves the fitted model and returns row count,
-    MAE and R-squared of predicted hour_24 views per split.
+    Cohorts among the last ``test_share`` of distinct cohort ids are held out.
+    Saves the fitted model and returns row count, MAE and R-squared of
+    predicted hour_24 views per split.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
     from clipmetrics.operators import models as Mo
     use_utc(spark)
-    pairs = C.horizon_pairs(tables.snapshots(spark, root)).withColumn(
-        "creator_verified", F.col("creator_verified").cast("int"))
-    ids = pairs.select("cohort_id").distinct()
-    n_test = max(1, int(ids.count() * test_share))
-    # Top-k of the ids, merged from per-partition top-k: no full id list on the driver.
-    first_test = ids.orderBy(F.col("cohort_id").desc()).limit(n_test).agg(F.min("cohort_id")).first()[0]
-    feats = ["views", "likes", "engagement_rate", "views_velocity", "creator_follower_count",
-             "creator_verified", "video_duration"]
-    data = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(
-        pairs.select("*", F.when(F.col("cohort_id") >= F.lit(first_test), "test").otherwise("train").alias("split"),
-                     (F.col("views_24") - F.col("views")).cast("double").alias("gain"))).persist()
-    model = GBTRegressor(featuresCol="features", labelCol="gain", lossType="absolute", maxIter=60, maxDepth=2,
-                         seed=42).fit(data.where(F.col("split") == "train"))
-    model.write().overwrite().save(out or os.path.join(new_work_dir(spark, "growth"), "model"))
-    pred = model.transform(data).select(
-        "split", F.col("views_24").cast("double").alias("t"), (F.col("views") + F.col("prediction")).alias("p"))
+    pairs = C.horizon_pairs(tables.snapshots(spark, root)).persist()
+    first_test = _first_test_cohort(pairs, test_share)
+    split = F.when(F.col("cohort_id") >= F.lit(first_test), "test").otherwise("train").alias("split")
+    path = os.path.join(out or new_work_dir(spark, "growth"), "model")
+    if not _fit_growth(pairs.where(F.col("cohort_id") < F.lit(first_test)), path):
+        return spark.createDataFrame([], "split string, rows bigint, mae double, r2 double")
+    pred = _growth_forecast(pairs.select("*", split), path).select(
+        "split", F.col("views_24").cast("double").alias("t"), F.col("predicted").alias("p"))
     m = Mo.regression_metrics(pred, "t", "p", ["split"])
     return m.select("split", "rows", "mae", "r2")
+
+
+def forecast_views(spark: SparkSession, root: str, test_share: float = 0.2, out: str | None = None) -> DataFrame:
+    """Forecast hour_24 views from the hour_1 state, for running cohorts and for held-out ones with known outcome.
+
+    The model (see ``_fit_growth``) learns from whole cohorts only: the last ``test_share`` of those with known outcome
+    are held out. It is saved under ``out``, and the saved one makes the forecasts."""
+    use_utc(spark)
+    series = S.velocity_series(tables.snapshots(spark, root)).persist()
+    early = series.where(F.col("timepoint") == "hour_1").select(*S.SERIES_KEYS, *C.HORIZON_FEATURES)
+    late = series.where(F.col("timepoint") == "hour_24").select(*S.SERIES_KEYS, F.col("views").alias("views_24"))
+    rows = early.join(late.withColumn("_known", F.lit(True)), S.SERIES_KEYS, "left").persist()
+    pairs = rows.where("_known")
+    first_test = _first_test_cohort(pairs, test_share)
+    wanted = rows.where(F.col("_known").isNull() | (F.col("cohort_id") >= F.lit(first_test)))
+    path = os.path.join(out or new_work_dir(spark, "forecast"), "model")
+    learned = _fit_growth(pairs.where(F.col("cohort_id") < F.lit(first_test)), path)
+    predicted = _growth_forecast(wanted, path) if learned else wanted.withColumn("predicted", F.lit(None).cast("double"))
+    return predicted.select("cohort_id", "video_id", F.col("views").alias("views_1"), F.col("predicted").alias("predicted_views"),
+                            F.col("views_24").alias("actual_views"))
