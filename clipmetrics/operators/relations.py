@@ -204,3 +204,37 @@ def sound_adoption(videos: DataFrame) -> DataFrame:
                           F.sum("new_videos").over(by_sound).alias("total_videos"))
     return grown.join(totals, "week_start").select("sound_id", "week_start", "new_videos", "previous_week", "total_videos",
                                                    (F.col("new_videos") / F.col("_all")).alias("share"))
+
+
+#: Kinds of keys whose videos can be requested, and the detail responses that look such a key up.
+REQUESTED = {"user": "user_detail", "hashtag": "hashtag_detail", "sound": "sound_detail", "playlist": "playlist_detail"}
+
+
+def requested_videos(keys: DataFrame, creators: DataFrame, hashtags: DataFrame, sounds: DataFrame, playlists: DataFrame,
+                     videos: DataFrame, bridge: DataFrame, served: DataFrame, count: int = 30, cursor: int = 0) -> DataFrame:
+    """The first videos of every requested (kind, key_value), an id or a name.
+
+    Keys are resolved first, and only the videos of their entities are ranked:
+    the newest first, those of playlists as ``served`` (see ``first_positions``).
+    A key without a match or without videos gives one row without a video."""
+    details = F.create_map(*[F.lit(x) for pair in REQUESTED.items() for x in pair])
+    names = keys.where(F.col("kind").isin(*REQUESTED) & F.col("key_value").isNotNull()).select("kind", "key_value").distinct()
+    found = lookup(names.withColumn("kind", details[F.col("kind")]), creators, hashtags, sounds, playlists, videos)
+    found = found.select(F.regexp_replace("kind", "_detail$", "").alias("kind"), "key_value", "entity_id").persist()
+    wanted = found.where(F.col("entity_id").isNotNull()).select("kind", "entity_id").distinct()
+
+    def feed(kind: str, rows: DataFrame, entity: str, place) -> DataFrame:
+        own = wanted.where(F.col("kind") == kind).select("entity_id")
+        return rows.select(F.col(entity).alias("entity_id"), "video_id", place.alias("place")).join(own, "entity_id", "left_semi").select(
+            F.struct(F.lit(kind).alias("kind"), "entity_id").alias("entity"), "video_id", "place")
+
+    newest = -F.unix_micros("create_time")
+    tagged = bridge.select("hashtag_id", "video_id").distinct().join(videos.select("video_id", "create_time"), "video_id")
+    feeds = (feed("user", videos, "author_id", newest).union(feed("hashtag", tagged, "hashtag_id", newest))
+             .union(feed("sound", videos, "sound_id", newest))
+             .union(feed("playlist", served.withColumnRenamed("item_id", "video_id"), "parent_id", F.col("position").cast("bigint")))).persist()
+    totals = feeds.groupBy("entity").agg(F.count(F.lit(1)).alias("total"))
+    page = take_per_parent(feeds, "entity", [F.col("place").asc_nulls_last(), F.col("video_id")], count, cursor)
+    told = found.withColumn("entity", F.struct("kind", "entity_id")).join(totals, "entity", "left").join(page, "entity", "left")
+    return told.where(F.col("video_id").isNotNull() | F.col("total").isNull()).select(
+        "kind", "key_value", "entity_id", "video_id", "rank", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))

@@ -281,3 +281,16 @@ def payload_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Which fields the raw video payloads have, how often, of which types and since when."""
     use_utc(spark)
     return coverage.payload_coverage(tables.observations(spark, root))
+
+
+def requested_videos(spark: SparkSession, root: str, keys: DataFrame | None = None, count: int = 30, cursor: int = 0) -> DataFrame:
+    """The first videos of requested users, hashtags, sounds and playlists: ``keys`` with kind and key_value, by
+    default every one that stored responses were fetched for."""
+    cat = Catalog(spark, root)
+    if keys is None:
+        kind = F.regexp_extract("kind", "^(user|hashtag|sound|playlist)_(?:detail|videos)$", 1)
+        kind = F.when(F.col("kind") == "creator_videos", "user").otherwise(kind)
+        keys = tables.responses(spark, root).select(kind.alias("kind"), F.col("parent_id").alias("key_value"))
+    hashtags, bridge = cat.hashtags_and_bridge
+    served = R.first_positions(cat.items, cat.passes, "playlist_videos")
+    return R.requested_videos(keys, cat.creators, hashtags, cat.sounds, cat.playlists, cat.videos, bridge, served, count, cursor)
