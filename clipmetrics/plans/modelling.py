@@ -29,8 +29,8 @@ from clipmetrics.operators import requests as RQ
 from clipmetrics.session import new_work_dir, path_exists, use_utc, work_root
 from clipmetrics.sources import dataset_store, tables
 
-# Trials per model kind in the seeded search (the space allows up to 50).
-TRIALS = {"forest_regressor": 3, "boosted_regressor": 2, "forest_classifier": 3, "boosted_classifier": 2}
+# Trials per model kind in the seeded search.
+TRIALS = dict.fromkeys(M.MODEL_KINDS, 27)
 SEED = 42
 LOADERS = {"forest_regressor": RandomForestRegressionModel, "boosted_regressor": GBTRegressionModel,
            "forest_classifier": RandomForestClassificationModel, "boosted_classifier": GBTClassificationModel}
@@ -48,8 +48,10 @@ class Bundle:
 
 
 def bundle_root(spark: SparkSession, root: str) -> str:
-    """Where bundles trained from one input folder are kept."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    """Where bundles trained from the posts of one input folder are kept; changed files have a place of their own."""
+    files = spark.read.format("binaryFile").load(tables.table_path(root, "posts")).select("path", "length", "modificationTime")
+    version = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    key = hashlib.sha1(f"{os.path.abspath(root)}:{version}".encode()).hexdigest()[:16]
     return os.path.join(work_root(spark), "clipmetrics", "bundles", key)
 
 
@@ -174,24 +176,24 @@ def _sized(df: DataFrame, rows: int) -> DataFrame:
     return df.repartition(max(1, -(-rows // ROWS_PER_TRAINING_PARTITION)))
 
 
-def train_all(spark: SparkSession, root: str, trials: dict | None = None, seed: int = SEED,
-              kinds: list[str] | None = None) -> Bundle:
-    """Tune, refit and compare the four models; returns an unsaved bundle."""
-    trials = trials or TRIALS
-    data, state, enc = prepared(spark, root)
+def _search(data: DataFrame, trials: dict, seed: int, kinds: list[str]) -> tuple[list[dict], dict]:
+    """The trials of all model kinds, and the best model of each."""
     counts = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     train = _sized(_with_class_weights(data.where(F.col("split") == "train")), counts.get("train", 0)).persist()
     val = _sized(data.where(F.col("split") == "val").withColumn("weight", F.lit(1.0)), counts.get("val", 0)).persist()
     # Each kind's search is seeded on its own, so the kinds are tuned on
-    # parallel driver threads: one kind's long sequential boosted refit then
+    # parallel driver threads: one kind's long sequential boosted fit then
     # overlaps the others' trials instead of leaving the cluster idle.
-    kinds = kinds or M.MODEL_KINDS
     with ThreadPoolExecutor(len(kinds)) as pool:
         tuned = list(pool.map(lambda k: M.tune(k, train, val, trials[k], seed), kinds))
-    fitted, trial_rows = {}, []
-    for kind, (rows, f) in zip(kinds, tuned):
-        fitted[kind] = f
-        trial_rows += rows
+    return [row for rows, _ in tuned for row in rows], {kind: f for kind, (_, f) in zip(kinds, tuned)}
+
+
+def train_all(spark: SparkSession, root: str, trials: dict | None = None, seed: int = SEED,
+              kinds: list[str] | None = None) -> Bundle:
+    """Tune and compare the four models; returns an unsaved bundle."""
+    data, state, enc = prepared(spark, root)
+    trial_rows, fitted = _search(data, trials or TRIALS, seed, kinds or M.MODEL_KINDS)
     metrics, winners = evaluate(fitted, data)
     return Bundle(new_run_id(), state, enc, fitted, winners, trial_rows, list(metrics))
 
@@ -246,16 +248,10 @@ def train_virality_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_models(spark: SparkSession, root: str) -> DataFrame:
-    """The trials table of the seeded search for all four models."""
-    broot = bundle_root(spark, root)
-    runs = list_runs(spark, broot)
-    if runs and path_exists(spark, os.path.join(broot, runs[-1], "trials")):
-        return spark.read.parquet(os.path.join(broot, runs[-1], "trials")).select(
-            "model", F.col("trial").cast("int"), "params", "val_metric", "best")
-    b = train_all(spark, root)
-    save_bundle(b, broot)
-    return spark.createDataFrame(b.trials).select("model", F.col("trial").cast("int"), "params",
-                                                  "val_metric", "best")
+    """All trials of the seeded search for all four models, run on the given posts."""
+    data, _, _ = prepared(spark, root)
+    rows, _ = _search(data, TRIALS, SEED, M.MODEL_KINDS)
+    return spark.createDataFrame(rows, "model string, trial int, params string, val_metric double, best boolean")
 
 
 def feature_importance(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
