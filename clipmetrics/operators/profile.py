@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -318,6 +318,46 @@ def histogram(df: DataFrame, series: str, col: str, bins: int) -> DataFrame:
         F.lit(mean).cast("double").alias("mean"), F.lit(median).cast("double").alias("median"))
 
 
+_EXACT = "decimal(27,9)"
+
+
+def _binned(df: DataFrame, series: str, col: str, grid: list[tuple], bin_of: Column) -> DataFrame:
+    """Counts of the bins ``grid`` (bin, lower, upper), empty ones included, with the mean of the whole column."""
+    known = df.where(F.col(col).isNotNull())
+    counts = known.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    mean = known.agg(F.avg(col)).first()[0]
+    bins = df.sparkSession.createDataFrame(grid, "bin int, lower double, upper double")
+    return bins.join(counts, "bin", "left").select(F.lit(series).alias("series"), "bin", "lower", "upper",
+                                                   F.coalesce("count", F.lit(0).cast("bigint")).alias("count"), F.lit(mean).cast("double").alias("mean"))
+
+
+def even_histogram(df: DataFrame, series: str, col: str, bins: int = 50) -> DataFrame:
+    """Equal-width bins over [min, max]. Values and edges are compared as decimal numbers, so one that equals an inner
+    edge is in the bin above; the last bin holds its upper edge too. No values give no bins."""
+    x = F.col(col).cast(_EXACT)
+    lo, hi = df.agg(F.min(x), F.max(x)).first()
+    if lo is None:
+        return _binned(df, series, col, [], F.lit(None))
+    width = hi - lo
+    grid = [(k + 1, float(lo + width * k / bins), float(lo + width * (k + 1) / bins)) for k in range(bins)]
+    if not width:
+        return _binned(df, series, col, grid, F.lit(1))
+    # Whole numbers of billionths make the division exact.
+    billionths = ((x - F.lit(lo)) * 10**9).cast("decimal(38,0)")
+    own = F.floor(F.call_function("div", (billionths * bins).cast("decimal(38,0)"), F.lit(int(width * 10**9)).cast("decimal(38,0)")))
+    return _binned(df, series, col, grid, F.least(own + 1, F.lit(bins)))
+
+
+def edge_histogram(df: DataFrame, series: str, col: str, edges: list[float]) -> DataFrame:
+    """Bins between given rising ``edges`` of any numeric column; values outside them are not counted, but in the mean."""
+    x, pairs = F.col(col).cast("double"), list(zip(edges, edges[1:]))
+    grid = [(k, float(a), float(b)) for k, (a, b) in enumerate(pairs, 1)]
+    own = F.lit(None).cast("int")
+    for k, a, b in reversed(grid):
+        own = F.when((x >= a) & ((x <= b) if k == len(grid) else (x < b)), k).otherwise(own)
+    return _binned(df, series, col, grid, own)
+
+
 def box_stats(tiered: DataFrame, col: str = "virality_score", by: str = "viral_tier",
               k: float = 1.5) -> DataFrame:
     q = (percentiles(tiered, col, [0.25, 0.5, 0.75], [by])

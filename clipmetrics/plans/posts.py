@@ -192,6 +192,16 @@ def histogram(spark: SparkSession, root: str) -> DataFrame:
         P.histogram(e, "virality_score", "virality_score", 100))
 
 
+def text_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Histograms of hook, caption and video length (50 bins each) and of the hashtag count (whole numbers up to 19)."""
+    e = _enriched(spark, root).select("hook_length_chars", "caption_length_chars", "length", "hashtag_count").persist()
+    most = e.agg(F.max("hashtag_count")).first()[0] or 0
+    found = P.edge_histogram(e, "hashtag_count", "hashtag_count", list(range(min(19, most) + 1)))
+    for series in ("hook_length_chars", "caption_length_chars", "length"):
+        found = found.union(P.even_histogram(e, series, series))
+    return found
+
+
 def density_grid(spark: SparkSession, root: str) -> DataFrame:
     """2-D bin counts of hook and caption length against the score."""
     s = _scored(spark, root).select("hook_length_chars", "caption_length_chars", "virality_score").persist()
