@@ -37,6 +37,8 @@ SPARSE = 64
 COMMON = 10_000
 #: A suffix array takes about 65 times the memory of its text, so groups of strings are small.
 GROUPS_A_PART = 4
+#: Places hashed at once.
+BLOCK = 1 << 17
 
 _REACH = LENGTH - ANCHOR
 _LIMIT = np.uint64(2**64 // SPARSE)
@@ -50,6 +52,17 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
     return ta.combine(view[: len(data)], view[8:][: len(data)])
 
 
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places with a small hash, and those hashes; worked out block by block, which bounds the memory."""
+    at, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for start in range(0, len(data), BLOCK):
+        hashes = anchor_hashes(data[start : start + BLOCK + ANCHOR])[:BLOCK]
+        low = np.flatnonzero(hashes < _LIMIT)
+        at.append(start + low)
+        found.append(hashes[low])
+    return np.concatenate(at), np.concatenate(found)
+
+
 def fingerprints(data: np.ndarray) -> np.ndarray:
     """A hash of the LENGTH bytes at each place where so many are left."""
     found, size = ta.eights(data), 8
@@ -67,12 +80,11 @@ class Anchors:
 
     def __init__(self, shard: sh.Shard):
         data, offsets = shard.data, shard.offsets
-        self.hashes = anchor_hashes(data)
-        at = np.flatnonzero(self.hashes < _LIMIT)
+        at, hashes = anchors(data)
         text = np.searchsorted(offsets, at, "right") - 1
         inside = at + ANCHOR <= offsets[text + 1]
-        self.at = at[inside]
-        self.keys = ta.mix(self.hashes[self.at])
+        self.at, self.hashes = at[inside], hashes[inside]
+        self.keys = ta.mix(self.hashes)
         edges = np.unique(np.concatenate([self.at, offsets]))
         edge_text = np.searchsorted(offsets, edges, "right") - 1
         # The piece from an edge must hold all strings that begin before the next edge, and end at an edge of the text.
@@ -140,33 +152,33 @@ def _sift(shard: sh.Shard, totals: np.ndarray, first: np.ndarray, groups: int) -
     keys = ta.grouped(np.sort(np.concatenate([own.keys, own.pieces])))[0]
     total = totals[np.searchsorted(keys, own.keys)]
     # Strings can begin where LENGTH bytes of the text are left, and must not hold an anchor that is nowhere else.
-    begin = np.zeros(n + 1, np.int64)
+    begin = np.zeros(n + 1, np.int32)
     starts, ends = shard.offsets[:-1], shard.offsets[1:] - LENGTH + 1
     fits = ends > starts
     np.add.at(begin, starts[fits], 1)
     np.add.at(begin, ends[fits], -1)
     single = own.at[total < 2]
-    possible = np.cumsum(begin)[:n] > 0
-    barred = np.zeros(n + 1, np.int64)
+    possible = np.cumsum(begin, dtype=np.int32)[:n] > 0
+    barred = np.zeros(n + 1, np.int32)
     np.add.at(barred, np.maximum(single - _REACH, 0), 1)
     np.add.at(barred, single + 1, -1)
-    possible &= np.cumsum(barred)[:n] == 0
+    possible &= np.cumsum(barred, dtype=np.int32)[:n] == 0
     key = np.searchsorted(keys, own.pieces)
     again = totals[key] > 1
     leading = np.zeros(len(key), bool)
     leading[np.unique(key, return_index=True)[1]] = True
 
     def begins_in(chosen: np.ndarray) -> np.ndarray:
-        inside = np.zeros(n + 1, np.int64)
+        inside = np.zeros(n + 1, np.int32)
         np.add.at(inside, own.edges[chosen], 1)
         np.add.at(inside, own.stops[chosen], -1)
-        return (np.cumsum(inside)[:n] > 0) & (np.cumsum(begin)[:n] > 0)
+        return (np.cumsum(inside, dtype=np.int32)[:n] > 0) & (np.cumsum(begin, dtype=np.int32)[:n] > 0)
 
     sure = begins_in(again)
     rows = [(shard.number, SURE, 0, _runs(np.flatnonzero(sure)), None)]
     common = []
     for kind, places in ((SENT, np.flatnonzero(possible & ~sure)), (OFFERED, np.flatnonzero(begins_in(again & leading & first[key])))):
-        smallest, anchor = _smallest(own.at, own.hashes[own.at], places, n)
+        smallest, anchor = _smallest(own.at, own.hashes, places, n)
         rare = (anchor >= 0) & (total[anchor] <= COMMON) if len(total) else anchor >= 0
         rows += _with_text(shard, kind, places[rare], ta.mix(smallest[rare]), groups)
         common.append(places[~rare])
@@ -284,9 +296,8 @@ def _compare(table: pa.Table) -> pa.Table:
     del texts, places, starts
     asked = (table["kind"].to_numpy() == SENT)[source]
     # Copies on offer matter only where a string with the same smallest anchor is in question.
-    hashes = anchor_hashes(data)
-    at = np.flatnonzero(hashes < _LIMIT)
-    low, _ = _smallest(at, hashes[at], start, len(data))
+    at, hashes = anchors(data)
+    low, _ = _smallest(at, hashes, start, len(data))
     keep = asked | np.isin(low, np.unique(low[asked]))
     source, place, start, asked = source[keep], place[keep], start[keep], asked[keep]
     del hashes, at, low, keep
