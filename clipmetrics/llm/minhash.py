@@ -4,12 +4,12 @@ Each distinct shingle of five words sends arrivals to random registers as a Pois
 often a text repeats them, and the first arrival at a register names the shingle there. So two texts agree in a register
 with the chance of the Jaccard similarity of their shingle sets. A text stops once no later arrival can be first.
 
-Texts that agree in all registers of a band meet in a bucket. There each is compared with a few leaders only, which
-every round draws anew, unless both are already known to belong together: first by signature, then exactly by the
-Jaccard similarity of the shingle sets. Rounds go on until one adds no link. Leaders may miss a pair among many texts
-that are only somewhat alike, so texts of buckets that are still divided then meet once more wherever they share one of
-their rarest shingles, which similar texts always do. Texts of the same words are one node from the start, so thousands
-of copies cost no more than one text.
+Texts that agree in all registers of a band meet in a bucket. There each is compared with one leader only, first by
+signature, then exactly by the Jaccard similarity of the shingle sets. All buckets choose leaders by the same order, so
+those of a large group mostly share theirs. A leader may miss a pair among many texts that are only somewhat alike, so
+texts of buckets that are still divided then meet once more wherever they share one of their rarest shingles, which
+similar texts always do. Texts of the same words are one node from the start, so thousands of copies cost no more than
+one text.
 """
 
 from __future__ import annotations
@@ -31,10 +31,12 @@ REGISTERS = 192
 BANDS = 32
 #: Pairs whose signatures agree in a smaller share of registers are not read in full (five standard deviations).
 LIKELY = 0.65
-#: Texts of a bucket that the others are compared with in a round, after the first.
-LEADERS = 3
 #: Texts of one root that share a shingle are joined in cells of about this many.
 CELL = 1000
+#: How many shingles two texts compare from the first that they share, before they count as a pair.
+AHEAD = 24
+#: Links that a task works on at once.
+LINKS = 1 << 20
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -127,11 +129,30 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a task as one link from each node to the smallest that these links connect it to."""
+    held = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+    if not held:
+        return
+    nodes, ends = np.unique(np.concatenate([x for ab in zip(*held) for x in ab]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+    far = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.record_batch({"a": pa.array(nodes[root[far]]), "b": pa.array(nodes[far])})
+
+
 def components(links: DataFrame) -> DataFrame:
-    """The smallest node of each linked node's component: node, root. ``links``: columns a and b.
+    """The smallest node of each linked node's component: node, root. ``links``: a written table of columns a and b.
 
-    Every round gives each node the smallest root around it, then follows that root's own root, so a chain shortens by
-    half a round. Rounds are written to the shared folder.
+    Tasks first shorten the paths within their own links. Then every round gives each node the smallest root around it,
+    and follows that root's own root, so a chain shortens by half a round. Rounds are written to the shared folder.
     """
     spark = links.sparkSession
 
@@ -140,7 +161,8 @@ def components(links: DataFrame) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    both = written(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    short = written(links.select("a", "b").repartition(links.count() // LINKS + 1).mapInArrow(_shortened, "a long, b long"))
+    both = short.union(short.select(F.col("b").alias("a"), F.col("a").alias("b")))
     roots = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("root")))
     while True:
         around = both.join(roots.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
@@ -152,23 +174,12 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
-    """``roots`` (node, root) after new ``links`` between nodes: only the components that they touch are worked out anew."""
-    if roots is None:
-        return components(links)
-    for end in ("a", "b"):
-        at = roots.select(F.col("node").alias(end), F.col("root").alias("at"))
-        links = links.select("a", "b").join(at, end, "left").withColumn(end, F.coalesce("at", end)).drop("at")
-    moved = components(links).withColumnRenamed("root", "top")
-    told = roots.select("root", "node").union(moved.join(roots, "node", "left_anti").select(F.col("node").alias("root"), "node"))
-    return told.join(moved.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
-
-
 def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
     """Every pair of texts of different roots that can be similar: a, b. ``nodes``: columns text, mark and root.
 
     All shingles have one order, the rarest first. From the first shingle that two similar texts share, each still has
-    all that they share, so it stands early in both, and the shares left of both bound their similarity.
+    all that they share, so it stands early in both, and the shares left of both bound their similarity. For the same
+    reason most of the ``AHEAD`` shingles from there on are the same in both, which few other pairs come through.
     """
     shards = sh.write_shards(nodes, "text", ["mark", "root"], "near-duplicates")
     parts = sh.parts_for(shards)
@@ -193,10 +204,14 @@ def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
         sizes = np.bincount(text, minlength=len(shard.rows))
         size, left, n = sizes[text], np.cumsum(sizes)[text] - np.arange(len(text)), totals[code].astype(np.int64)
         stay = np.flatnonzero((n > 1) & (left >= similarity * size - 1e-6))
+        places = stay[:, None] + np.arange(AHEAD)
+        within = np.arange(AHEAD) < left[stay][:, None]
+        ahead = (keys[code[places[within]]] >> np.uint64(20)).astype(np.uint32).view(np.int32)
         mark, root = (shard.rows.field(c).to_numpy()[text[stay]] for c in ("mark", "root"))
         return pa.table({
             "shingle": keys[code[stay]].view(np.int64), "root": root, "cell": mark % (n[stay] // CELL + 1), "mark": mark, "size": size[stay],
             "rest": left[stay], "leads": left[stay] >= 2 * similarity / (1 + similarity) * size[stay] - 1e-6,
+            "ahead": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(within.sum(1))]), pa.int32()), pa.array(ahead)),
         })
 
     def written(df: DataFrame) -> DataFrame:
@@ -205,17 +220,23 @@ def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
         return nodes.sparkSession.read.parquet(path)
 
     counted = written(sh.totals(shards.mapInArrow(send, sh.KEYS)))
-    found = written(sh.with_totals(shards, counted, early, "shingle long, root long, cell long, mark long, size long, rest long, leads boolean"))
-    bound = f"least(rest_a, rest_b) >= {similarity / (1 + similarity)} * (size_a + size_b) - 1e-6"
+    found = written(sh.with_totals(shards, counted, early, "shingle long, root long, cell long, mark long, size long, rest long, leads boolean, ahead array<int>"))
+    shared = f"{similarity / (1 + similarity)} * (size_a + size_b)"  # what similar texts of these sizes have in common, at least
+    bound = f"least(rest_a, rest_b) >= {shared} - 1e-6"
+    # One more may differ, as two shingles of a text can have the same short hash.
+    alike = f"size(array_intersect(ahead_a, ahead_b)) + 1 >= least(size(ahead_a) - rest_a, size(ahead_b) - rest_b) + {shared} - 1e-6"
     # The shorter text of a pair has the shingle even earlier. Cells meet first, so texts of one root are never paired.
-    sides = {"a": found.filter("leads"), "b": found}
-    cells = {k: x.groupBy("shingle", "root", "cell").agg(F.min("size").alias("size"), F.max("rest").alias("rest")) for k, x in sides.items()}
-    left, right = (x.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("root", "cell", "size", "rest")]) for k, x in cells.items())
-    pairs = left.join(right, "shingle").filter(f"root_a != root_b and {bound}").select("shingle", "root_a", "cell_a", "root_b", "cell_b")
-    for k, x in sides.items():
-        own = x.select("shingle", F.col("mark").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("root", "cell", "size", "rest")])
-        pairs = pairs.join(own, ["shingle", f"root_{k}", f"cell_{k}"])
-    return pairs.filter(f"size_a <= size_b and {bound}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sides, columns = {"a": found.filter("leads"), "b": found}, ("root", "cell", "size", "rest", "ahead")
+    only = F.when(F.count("*") == 1, F.first("ahead")).alias("ahead")
+    cells = {k: x.groupBy("shingle", "root", "cell").agg(F.min("size").alias("size"), F.max("rest").alias("rest"), only) for k, x in sides.items()}
+    left, right = (x.select(F.col("shingle").alias(f"shingle_{k}"), *[F.col(c).alias(f"{c}_{k}") for c in columns]) for k, x in cells.items())
+    meet = F.expr(f"shingle_a = shingle_b and root_a != root_b and {bound} and coalesce({alike}, true)")
+    pairs = left.join(right, meet).select(F.col("shingle_a").alias("shingle"), "root_a", "cell_a", "root_b", "cell_b")
+    own = {k: x.select(*[F.col(c).alias(f"{c}_{k}") for c in ("shingle", "mark", *columns)]) for k, x in sides.items()}
+    pairs = pairs.join(own["a"].withColumnRenamed("shingle_a", "shingle"), ["shingle", "root_a", "cell_a"])
+    same = F.expr(f"shingle = shingle_b and r = root_b and c = cell_b and size_a <= size_b and {bound} and {alike}")
+    pairs = pairs.withColumnsRenamed({"root_b": "r", "cell_b": "c"}).join(own["b"], same)
+    return pairs.select(F.least("mark_a", "mark_b").alias("a"), F.greatest("mark_a", "mark_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
@@ -245,41 +266,27 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     met = nodes.join(buckets.select("mark").distinct(), "mark")
     texts = written(rows.select("tag", "text").join(met.select("mark", "tag"), "tag").groupBy("mark").agg(F.first("text").alias("text")))
 
-    agree, similar = _agreement(), _similarity()
-    signs, roots, tried, number = nodes.select("mark", "signature"), None, None, 0
+    agree, similar, signs = _agreement(), _similarity(), nodes.select("mark", "signature")
 
-    def verified(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The pairs compared by signature, and those of them that are similar."""
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        compared = written(pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").select("a", "b", agree("sign_a", "sign_b").alias("agree")))
-        read = compared.filter(F.col("agree") >= LIKELY).join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return compared, written(read.select("a", "b", similar("text_a", "text_b").alias("same")).filter(F.col("same") >= similarity))
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar, first by signature, then by their shingles."""
+        compared = pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").filter(agree("sign_a", "sign_b") >= LIKELY)
+        read = compared.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return written(read.select("a", "b", similar("text_a", "text_b").alias("same")).filter(F.col("same") >= similarity).select("a", "b"))
 
-    while True:
-        held = buckets.withColumn("root", F.col("mark")) if roots is None else buckets.join(
-            roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-        # At first most buckets of a large group share their leader; later few texts are left, and each bucket draws several.
-        drawn = F.pmod("bucket", F.lit(2)) if number == 0 else F.col("bucket")
-        draws = [F.xxhash64("mark", drawn, F.lit(number), F.lit(k)) for k in range(1 if number == 0 else LEADERS)]
-        leading = F.array(*[F.struct(F.min_by("mark", d).alias("leader"), F.min_by("root", d).alias("led")) for d in draws])
-        leaders = held.groupBy("bucket").agg(leading.alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
-        met = held.join(leaders.filter("low < high"), "bucket").select("mark", "root", F.explode("leaders").alias("l"))
-        pairs = met.filter("root != l.led").select(F.least("mark", "l.leader").alias("a"), F.greatest("mark", "l.leader").alias("b")).distinct()
-        compared, found = verified(pairs)
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        if found.isEmpty():
-            break
-        roots, number = written(joined(roots, found)), number + 1
-
-    divided = written(held.join(leaders.filter("low < high").select("bucket"), "bucket").select("mark", "root").distinct())
+    leaders = buckets.groupBy("bucket").agg(F.min_by("mark", F.xxhash64("mark")).alias("leader"))
+    led = buckets.join(leaders, "bucket").filter("mark != leader")
+    links = verified(led.select(F.least("mark", "leader").alias("a"), F.greatest("mark", "leader").alias("b")).distinct())
+    roots = components(links)
+
+    held = buckets.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
+    mixed = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    divided = written(held.join(mixed.select("bucket"), "bucket").select("mark", "root").distinct())
     if not divided.isEmpty():
-        _, found = verified(sharing_rare_shingles(texts.join(divided, "mark"), similarity))
-        if not found.isEmpty():
-            roots = written(joined(roots, found))
+        more = verified(sharing_rare_shingles(texts.join(divided, "mark"), similarity))
+        if not more.isEmpty():
+            roots = components(links.union(more))
 
-    if roots is None:
-        roots = nodes.select(F.col("mark").alias("node"), F.col("mark").alias("root")).limit(0)
     classed = signed.select("doc_id", "tag", "mark").join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
     classes = classed.filter(worded).groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return classed.join(classes, "root", "left").select(
