@@ -226,16 +226,23 @@ def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
     # One more may differ, as two shingles of a text can have the same short hash.
     alike = f"size(array_intersect(ahead_a, ahead_b)) + 1 >= least(size(ahead_a) - rest_a, size(ahead_b) - rest_b) + {shared} - 1e-6"
     # The shorter text of a pair has the shingle even earlier. Cells meet first, so texts of one root are never paired.
-    sides, columns = {"a": found.filter("leads"), "b": found}, ("root", "cell", "size", "rest", "ahead")
+    # A cell of one text is compared as that text from the start; what larger ones hold has no shingles ahead (null).
+    sides, columns = {"a": found.filter("leads"), "b": found}, ("shingle", "root", "cell", "size", "rest", "ahead")
     only = F.when(F.count("*") == 1, F.first("ahead")).alias("ahead")
-    cells = {k: x.groupBy("shingle", "root", "cell").agg(F.min("size").alias("size"), F.max("rest").alias("rest"), only) for k, x in sides.items()}
-    left, right = (x.select(F.col("shingle").alias(f"shingle_{k}"), *[F.col(c).alias(f"{c}_{k}") for c in columns]) for k, x in cells.items())
-    meet = F.expr(f"shingle_a = shingle_b and root_a != root_b and {bound} and coalesce({alike}, true)")
-    pairs = left.join(right, meet).select(F.col("shingle_a").alias("shingle"), "root_a", "cell_a", "root_b", "cell_b")
-    own = {k: x.select(*[F.col(c).alias(f"{c}_{k}") for c in ("shingle", "mark", *columns)]) for k, x in sides.items()}
-    pairs = pairs.join(own["a"].withColumnRenamed("shingle_a", "shingle"), ["shingle", "root_a", "cell_a"])
-    same = F.expr(f"shingle = shingle_b and r = root_b and c = cell_b and size_a <= size_b and {bound} and {alike}")
-    pairs = pairs.withColumnsRenamed({"root_b": "r", "cell_b": "c"}).join(own["b"], same)
+
+    def side(k: str, table: DataFrame, *more: str) -> DataFrame:
+        return table.select(*[F.col(c).alias(f"{c}_{k}") for c in (*columns, *more)])
+
+    def members(pairs: DataFrame, k: str) -> DataFrame:
+        """Pairs with the texts of their cells ``k`` instead of these cells."""
+        cell = [F.col(f"{c}_{k}").alias(f"of_{c}") for c in columns[:3]]
+        rest = [c for c in pairs.columns if not c.endswith(f"_{k}")]
+        own = F.expr(f"of_shingle = shingle_{k} and of_root = root_{k} and of_cell = cell_{k} and {bound} and coalesce({alike}, true)")
+        return pairs.select(*rest, *cell).join(side(k, sides[k], "mark"), own).drop("of_shingle", "of_root", "of_cell")
+
+    left, right = (side(k, x.groupBy(*columns[:3]).agg(F.min("size").alias("size"), F.max("rest").alias("rest"), only)) for k, x in sides.items())
+    pairs = left.join(right, F.expr(f"shingle_a = shingle_b and root_a != root_b and {bound} and coalesce({alike}, true)"))
+    pairs = members(members(pairs, "a"), "b").filter("size_a <= size_b")
     return pairs.select(F.least("mark_a", "mark_b").alias("a"), F.greatest("mark_a", "mark_b").alias("b")).distinct()
 
 
