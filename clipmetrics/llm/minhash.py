@@ -33,8 +33,8 @@ BANDS = 32
 LIKELY = 0.65
 #: Texts of one root that share a shingle are joined in cells of about this many.
 CELL = 1000
-#: How many shingles two texts compare from the first that they share, before they count as a pair.
-AHEAD = 24
+#: 64-bit words of a text's parities: each shingle flips one bit.
+PARITIES = 16
 #: Links that a task works on at once.
 LINKS = 1 << 20
 
@@ -178,8 +178,9 @@ def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
     """Every pair of texts of different roots that can be similar: a, b. ``nodes``: columns text, mark and root.
 
     All shingles have one order, the rarest first. From the first shingle that two similar texts share, each still has
-    all that they share, so it stands early in both, and the shares left of both bound their similarity. For the same
-    reason most of the ``AHEAD`` shingles from there on are the same in both, which few other pairs come through.
+    all that they share, so it stands early in both, and the shares left of both bound their similarity. Each
+    text also has parity bits that each of its shingles flips one of. Two texts' bits differ in no more places than they
+    have shingles that the other lacks, so this drops most other pairs as they are joined, and no similar one.
     """
     shards = sh.write_shards(nodes, "text", ["mark", "root"], "near-duplicates")
     parts = sh.parts_for(shards)
@@ -204,14 +205,15 @@ def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
         sizes = np.bincount(text, minlength=len(shard.rows))
         size, left, n = sizes[text], np.cumsum(sizes)[text] - np.arange(len(text)), totals[code].astype(np.int64)
         stay = np.flatnonzero((n > 1) & (left >= similarity * size - 1e-6))
-        places = stay[:, None] + np.arange(AHEAD)
-        within = np.arange(AHEAD) < left[stay][:, None]
-        ahead = (keys[code[places[within]]] >> np.uint64(20)).astype(np.uint32).view(np.int32)
+        bits = keys[code] >> np.uint64(32)
+        parity = np.zeros((len(shard.rows), PARITIES), np.uint64)
+        np.bitwise_xor.at(parity, (text, (bits >> np.uint64(6)).astype(np.int64) % PARITIES), np.uint64(1) << (bits & np.uint64(63)))
+        parity = parity.view(np.int64)[text[stay]].ravel()
         mark, root = (shard.rows.field(c).to_numpy()[text[stay]] for c in ("mark", "root"))
         return pa.table({
             "shingle": keys[code[stay]].view(np.int64), "root": root, "cell": mark % (n[stay] // CELL + 1), "mark": mark, "size": size[stay],
             "rest": left[stay], "leads": left[stay] >= 2 * similarity / (1 + similarity) * size[stay] - 1e-6,
-            "ahead": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(within.sum(1))]), pa.int32()), pa.array(ahead)),
+            "parity": pa.FixedSizeListArray.from_arrays(pa.array(parity), PARITIES).cast(pa.list_(pa.int64())),
         })
 
     def written(df: DataFrame) -> DataFrame:
@@ -220,15 +222,15 @@ def sharing_rare_shingles(nodes: DataFrame, similarity: float) -> DataFrame:
         return nodes.sparkSession.read.parquet(path)
 
     counted = written(sh.totals(shards.mapInArrow(send, sh.KEYS)))
-    found = written(sh.with_totals(shards, counted, early, "shingle long, root long, cell long, mark long, size long, rest long, leads boolean, ahead array<int>"))
+    found = written(sh.with_totals(shards, counted, early, "shingle long, root long, cell long, mark long, size long, rest long, leads boolean, parity array<bigint>"))
     shared = f"{similarity / (1 + similarity)} * (size_a + size_b)"  # what similar texts of these sizes have in common, at least
     bound = f"least(rest_a, rest_b) >= {shared} - 1e-6"
-    # One more may differ, as two shingles of a text can have the same short hash.
-    alike = f"size(array_intersect(ahead_a, ahead_b)) + 1 >= least(size(ahead_a) - rest_a, size(ahead_b) - rest_b) + {shared} - 1e-6"
+    differ = " + ".join(f"bit_count(parity_a[{k}] ^ parity_b[{k}])" for k in range(PARITIES))
+    alike = f"{differ} <= size_a + size_b - 2 * {shared} + 1e-6"
     # The shorter text of a pair has the shingle even earlier. Cells meet first, so texts of one root are never paired.
-    # A cell of one text is compared as that text from the start; what larger ones hold has no shingles ahead (null).
-    sides, columns = {"a": found.filter("leads"), "b": found}, ("shingle", "root", "cell", "size", "rest", "ahead")
-    only = F.when(F.count("*") == 1, F.first("ahead")).alias("ahead")
+    # A cell of one text is compared as that text from the start; larger ones have no parities (null).
+    sides, columns = {"a": found.filter("leads"), "b": found}, ("shingle", "root", "cell", "size", "rest", "parity")
+    only = F.when(F.count("*") == 1, F.first("parity")).alias("parity")
 
     def side(k: str, table: DataFrame, *more: str) -> DataFrame:
         return table.select(*[F.col(c).alias(f"{c}_{k}") for c in (*columns, *more)])
