@@ -52,3 +52,19 @@ def test_round_trip_scores_the_same(spark, sf0001, bundle, tmp_path):
         assert math.isclose(sum(probs), 1.0, rel_tol=1e-9)
         assert a["tier_confidence"] == max(probs) and a["viral_tier"] == CLASSES[probs.index(max(probs))]
         assert math.isclose(a["virality_score"], math.expm1(a["log_score"]), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_a_job_that_reads_one_model_tunes_only_that_one(spark, sf0001, tmp_path, monkeypatch):
+    root, tuned, train_all = str(tmp_path / "bundles"), [], modelling.train_all
+
+    def train(spark, folder, kinds=None):
+        tuned.append(kinds)
+        return train_all(spark, folder, trials={k: 1 for k in kinds}, kinds=kinds)
+    small = {"numTrees": 3, "maxDepth": 3, "minInstancesPerNode": 1, "featureSubsetStrategy": "all"}
+    monkeypatch.setattr(modelling.M, "sample_params", lambda *_: small)
+    monkeypatch.setattr(modelling, "bundle_root", lambda *_: root)
+    monkeypatch.setattr(modelling, "train_all", train)
+    first = modelling.feature_importance(spark, sf0001).collect()
+    assert tuned == [["forest_regressor"]] and first[0]["importance"] > 0
+    assert modelling.feature_importance(spark, sf0001).collect() == first and len(tuned) == 1
+    assert modelling.list_runs(spark, root) == []  # scoring jobs need all models and do not take this one
