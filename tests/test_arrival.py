@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clipmetrics.operators import arrival as A
 
@@ -61,3 +62,10 @@ def test_on_time_keeps_the_boundary(spark):
     df = spark.createDataFrame(rows, "id string, received_at timestamp, fetched_at timestamp")
     got = {r["id"]: r["on_time"] for r in A.on_time(df, 48).collect()}
     assert got == {"a": True, "b": True, "c": False, "d": True}
+
+
+def test_long_payloads_are_scanned_in_more_parts(spark):
+    rows = spark.range(130).select("id", F.expr("timestamp_seconds(id)").alias("received_at"), F.expr("timestamp_seconds(id)").alias("fetched_at"))
+    assert A._scan_partitions(rows) == 1
+    assert A._scan_partitions(rows.withColumn("payload", F.expr("repeat('x', 1048576)"))) == 3
+    assert A._scan_partitions(rows.limit(0)) == 1
