@@ -4,10 +4,11 @@ Each distinct shingle of five words sends arrivals to random registers as a Pois
 often a text repeats them, and the first arrival at a register names the shingle there. So two texts agree in a register
 with the chance of the Jaccard similarity of their shingle sets. A text stops once no later arrival can be first.
 
-Texts that agree in all registers of a band meet in a bucket. There each is compared with one leader only, first by
-signature, then exactly by the Jaccard similarity of the shingle sets. All buckets choose leaders by the same order, so
-those of a large group mostly share theirs. A leader may miss a pair among many texts that are only somewhat alike, so
-texts of buckets that are still divided then meet once more wherever they share one of their rarest shingles, which
+Texts that agree in all registers of a band meet in a bucket. There each is compared with two others only, first by
+signature, then exactly by the Jaccard similarity of the shingle sets. One is the bucket's leader. All buckets choose
+leaders by the same order, so those of a large group mostly share theirs. The other is the next text in an order that each
+bucket shuffles anew, so a text unlike the leader still meets many others of its group. Both may miss a pair among many
+texts that are only somewhat alike, so texts of buckets that are still divided then meet once more wherever they share one of their rarest shingles, which
 similar texts always do. Texts of the same words are one node from the start, so thousands of copies cost no more than
 one text.
 """
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipmetrics.llm import shards as sh
@@ -283,9 +284,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         read = compared.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return written(read.select("a", "b", similar("text_a", "text_b").alias("same")).filter(F.col("same") >= similarity).select("a", "b"))
 
-    leaders = buckets.groupBy("bucket").agg(F.min_by("mark", F.xxhash64("mark")).alias("leader"))
-    led = buckets.join(leaders, "bucket").filter("mark != leader")
-    links = verified(led.select(F.least("mark", "leader").alias("a"), F.greatest("mark", "leader").alias("b")).distinct())
+    leaders = buckets.groupBy("bucket").agg(F.min_by("mark", F.xxhash64("mark")).alias("other"))
+    led = buckets.join(leaders, "bucket").select("mark", "other")
+    shuffled = Window.partitionBy("bucket").orderBy(F.xxhash64("mark", "bucket"), "mark")
+    beside = buckets.select("mark", F.lead("mark").over(shuffled).alias("other"))
+    links = verified(led.union(beside).filter("mark != other").select(F.least("mark", "other").alias("a"), F.greatest("mark", "other").alias("b")).distinct())
     roots = components(links)
 
     held = buckets.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))

@@ -43,3 +43,25 @@ def test_classes_equal_all_pairs(spark):
         got[r.class_id].add(r.doc_id)
     assert links > 100 and len(want) > 60
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
+
+
+def test_large_group_is_mostly_linked_before_the_exact_search(spark, monkeypatch):
+    """Made-up copies of one text, most of which are similar only to the few with fewer changed words."""
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choices("abcdefgh", k=5))
+    template, texts = [word() for _ in range(200)], []
+    for changed in (1, 2, 3, 3, 3, 3, 3, 3) * 50:
+        own = list(template)
+        for at in draw.sample(range(4, 196, 5), changed):
+            own[at] = word()
+        texts.append(" ".join(own))
+    left, search = [], minhash.sharing_rare_shingles
+
+    def counted(nodes, similarity):
+        left.append(nodes.select("root").distinct().count())
+        return search(nodes, similarity)
+
+    monkeypatch.setattr(minhash, "sharing_rare_shingles", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert minhash.near_duplicates(docs).select("class_id").distinct().count() == 1
+    assert sum(left) < 5
