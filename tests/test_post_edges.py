@@ -155,3 +155,18 @@ def test_upload_time_must_be_an_integer(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "b string")
     got = [r[0] for r in df.select(J.epoch_seconds(J.parse("b"))).collect()]
     assert got == [1712000000, 1712000000, None, None, None, None, -5]
+
+
+def test_chronological_parts_grow_in_number_not_in_size(spark):
+    """20,000 made-up rows of 8 KB each: parts stay below 32 MB, however few shuffle partitions the session has."""
+    rows = spark.range(20_000).select(F.col("id").alias("post_id"), F.expr("timestamp_seconds(id % 500)").alias("at"),
+                                      F.expr("repeat(cast(id % 10 as string), 8192)").alias("text"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        indexed = P.chronological_index(rows, "at", "post_id")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    sizes = [r["count"] for r in indexed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 8_000
+    assert indexed.agg(F.countDistinct("order_index"), F.max("order_index")).first()[:] == (20_000, 19_999)
