@@ -69,3 +69,15 @@ def test_long_payloads_are_scanned_in_more_parts(spark):
     assert A._scan_partitions(rows) == 1
     assert A._scan_partitions(rows.withColumn("payload", F.expr("repeat('x', 1048576)"))) == 3
     assert A._scan_partitions(rows.limit(0)) == 1
+
+
+def test_scan_parts_are_not_crowded_into_few_tasks(spark):
+    rows = spark.range(64_000).select("id", F.expr("timestamp_seconds(id)").alias("received_at"), F.expr("timestamp_seconds(id)").alias("fetched_at"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        found = A.greatest_before(rows, partitions=64)
+        sizes = [r["n"] for r in found.groupBy(F.spark_partition_id()).agg(F.count("greatest_before").alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(sizes) == 63_999 and max(sizes) < 10_000
