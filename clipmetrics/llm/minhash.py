@@ -8,9 +8,9 @@ Texts that agree in all registers of a band meet in a bucket. There each is comp
 signature, then exactly by the Jaccard similarity of the shingle sets. One is the bucket's leader. All buckets choose
 leaders by the same order, so those of a large group mostly share theirs. The other is the next text in an order that each
 bucket shuffles anew, so a text unlike the leader still meets many others of its group. Both may miss a pair among many
-texts that are only somewhat alike, so texts of buckets that are still divided then meet once more wherever they share one of their rarest shingles, which
-similar texts always do. Texts of the same words are one node from the start, so thousands of copies cost no more than
-one text.
+texts that are only somewhat alike, so texts of buckets that are still divided then meet once more wherever they share one
+of their rarest shingles, which similar texts always do. Texts of the same words are one node from the start, so thousands
+of copies cost no more than one text.
 """
 
 from __future__ import annotations
