@@ -1,15 +1,16 @@
-"""Score texts with a smoothed n-gram model run as a weighted backoff automaton.
+"""Score texts with a smoothed model of word n-grams, run as a weighted backoff automaton.
 
-The model knows how often each word occurs and how words are spelled, and weighs both. For the latter, a text is written as
-its words in lower case, each followed by a space, then an end mark. Each context of a few bytes that is frequent
-enough is a state; an arc to the next state carries the log-probability of a byte. Where a state lacks an arc, its
-failure arc leads to the context without its first byte, at the price of the state's backoff weight. One walk from
-left to right adds up the weights of each word.
+Each one or two words that follow each other in training are a state. An arc for each word seen next carries the
+log-probability of that word; where a state lacks an arc, its failure arc leads to the state without the first word, at the price
+of its backoff weight. The less often a state was met, the more it leaves to the shorter one. All n-grams of the corpus are
+kept, however rare: their counts are a table in parts by key range, and each shard of texts gets those that its walk needs.
 
-Arcs reached over failure arcs are worked out when the automaton is built, so a byte costs one look-up. The bound on
-frequency (``RAREST``, a share of all training bytes) also bounds the number of states, whatever the corpus.
+The last failure arc leads to how words are spelled, so that unknown words share what is left for them, and the
+probabilities of all words after any others add up to 1. There, a text is written as its words in lower case, each followed by a
+space, then an end mark. The states are contexts of up to two bytes, few enough to fit in one table whatever the corpus.
+Arcs reached over failure arcs are worked out when that table is built, so a byte costs one look-up.
 
-Beside it stands each text's score by word frequencies alone, which needs the count of every word of the corpus.
+Beside it stands each text's score by word frequencies alone.
 """
 
 from __future__ import annotations
@@ -27,12 +28,15 @@ from clipmetrics.llm import shards as sh
 from clipmetrics.llm import textarrays as ta
 from clipmetrics.session import new_work_dir
 
-ORDER = 4
-#: n-grams seen in a smaller share of the training bytes are left to back off.
-RAREST = 1e-5
+#: Words of the longest n-grams, and bytes of the longest strings by which spelling is judged.
+WORDS, ORDER = 3, 3
 DISCOUNT = 0.5
-#: The weight of a word's spelling beside its add-one frequency.
-SPELLING = 0.2
+#: A state met n times leaves CAUTION / (CAUTION + sqrt(n)) of the probability to its failure arc.
+CAUTION = 5.0
+#: How many shards' worth of n-grams a part of their counts holds.
+SHARDS_A_PART = 1
+#: The bits of an n-gram's hash that are kept. Of 10 billion n-grams, 1 in 28,000 shares them with another.
+GRAM_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 END = 10
 #: Texts are walked in lanes of this many bytes side by side.
 LANE = 512
@@ -82,19 +86,19 @@ class Automaton:
 
     @classmethod
     def build(cls, grams: list[tuple[np.ndarray, np.ndarray]], contexts: list[tuple[np.ndarray, np.ndarray]], discount: float = DISCOUNT) -> Automaton:
-        """From the frequent byte strings of each length from 1, and the frequent contexts of each length from 0.
+        """From the byte strings of each length from 1, and the contexts of each length from 0.
 
-        Both are sorted codes with their counts; a context's count is that of all bytes that follow it. What strings
-        left out, and ``discount`` of each one kept, is the weight of its context's failure arc.
+        Both are sorted codes with their counts; a context's count is that of all bytes that follow it. ``discount`` of each
+        string is the weight of its context's failure arc.
         """
         seen = grams[0][0]
-        symbol = np.full(256, len(seen), np.int32)  # the last symbol stands for every byte that is too rare
+        symbol = np.full(256, len(seen), np.int32)  # the last symbol stands for every byte not seen
         symbol[seen] = np.arange(len(seen))
         first = np.cumsum([0, *(len(codes) for codes, _ in contexts)])
         chance, following = np.full((1, len(seen) + 1), 1 / 256), np.zeros((1, len(seen) + 1), np.int32)
         chances, nexts = [], []
         for depth, (codes, sizes) in enumerate(contexts):
-            # The failure arc of a context leads to what it ends with, one byte shorter; that is at least as frequent.
+            # The failure arc of a context leads to what it ends with, one byte shorter; that was seen too.
             fail = np.searchsorted(contexts[depth - 1][0], codes & (1 << 8 * (depth - 1)) - 1) if depth > 1 else np.zeros(len(codes), np.int64)
             arcs, n = grams[depth]
             row = np.searchsorted(codes, arcs >> 8)
@@ -155,40 +159,65 @@ def _training(shard: sh.Shard) -> sh.Shard:
     return sh.Shard(shard.number, shard.data[np.repeat(keep, lengths)], np.concatenate([[0], np.cumsum(lengths[keep])]), shard.rows.filter(pa.array(keep)))
 
 
-def _word_keys(shard: sh.Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct hashes of the shard's words; which of them each word has; each word's text."""
+def _tokens(shard: sh.Shard) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words and its end, and where the tokens of each text begin (one more than texts)."""
     lower = ta.LOWER[shard.data]
     begins, ends = ta.words(lower, shard.offsets, ta.INK)
-    found = ta.word_hashes(lower, begins, ends)
-    order = np.argsort(found, kind="stable")
+    first_word = np.searchsorted(begins, shard.offsets)
+    return np.insert(ta.word_hashes(lower, begins, ends), first_word[1:], np.uint64(END)), first_word + np.arange(len(first_word))
+
+
+def _after(values: np.ndarray, first: np.ndarray, opening: int) -> np.ndarray:
+    """For each token the value of the one before it; ``opening`` where a text begins."""
+    before = np.roll(values, 1)
+    before[first[:-1]] = opening
+    return before
+
+
+def _gram_keys(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes of the n-grams of 2 to WORDS tokens that end at each token, one length after the other."""
+    grams = [tokens]
+    for length in range(2, WORDS + 1):
+        grams.append(ta.combine(_after(grams[-1], first, length), tokens))
+    return np.concatenate(grams[1:]) & GRAM_BITS
+
+
+def _distinct(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes, and which of them each one is."""
+    order = np.argsort(found)
     keys, first = ta.grouped(found[order])
     code = np.empty(len(found), np.int64)
     code[order] = np.repeat(np.arange(len(keys)), np.diff(np.append(first, len(found))))
-    return keys, code, np.searchsorted(shard.offsets, begins, "right") - 1
+    return keys, code
+
 
+def step(count: np.ndarray, met: np.ndarray, backoff: np.ndarray | float, shorter: np.ndarray) -> np.ndarray:
+    """The log10-probability of a token from each state: over its arc if it has one, else over the failure arc.
 
-def train(shards: DataFrame, rarest: float = RAREST) -> Automaton:
-    """Count the byte strings of all training texts, and build the automaton of the frequent ones."""
+    The state was ``met`` so many times, with the token next ``count`` times; ``shorter`` is what the shorter state gives.
+    """
+    failure = np.log10(backoff) + shorter
+    arc = np.log10(np.where(count > 0, (1 - backoff) * count / np.maximum(met, 1) + 10**failure, 1))
+    return np.where(count > 0, arc, failure)
+
+
+def train(shards: DataFrame) -> Automaton:
+    """Count the byte strings of all training texts, and build the automaton of their spelling."""
     grams = shards.mapInArrow(_grams, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    cut = [F.struct(F.lit(d).alias("length"), F.lit(kind).alias("kind"), F.expr(f"{code} & {(1 << 8 * d) - 1}").alias("code"))
-           for kind, code, lengths in (("gram", "code", range(1, ORDER + 1)), ("context", "shiftright(code, 8)", range(ORDER))) for d in lengths]
-    counts = grams.select("n", F.explode(F.array(*cut)).alias("x")).groupBy("x.kind", "x.length", "x.code").agg(F.sum("n").alias("n"))
-    path = new_work_dir(shards.sparkSession, "scoring")
-    counts.write.parquet(path)
-    counts = shards.sparkSession.read.parquet(path)
-    total = counts.filter("kind = 'context' and length = 0").agg(F.sum("n")).first()[0] or 0
-    found = counts.filter(F.col("n") >= rarest * total).toPandas().sort_values("code")
-    levels = {kind: [] for kind in ("gram", "context")}
-    for kind, lengths in (("gram", range(1, ORDER + 1)), ("context", range(ORDER))):
-        for d in lengths:
-            own = found[(found["kind"] == kind) & (found["length"] == d)]
-            levels[kind].append((own["code"].to_numpy(np.int64), own["n"].to_numpy(np.float64)))
-    if not total:
-        levels["context"][0] = (np.zeros(1, np.int64), np.ones(1))
-    return Automaton.build(levels["gram"], levels["context"])
-
-
-def score_texts(docs: DataFrame, held_out: str, text: str = "text", keep: list[str] = ["doc_id"], rarest: float = RAREST) -> DataFrame:
+    found = grams.toPandas()
+    codes, n = found["code"].to_numpy(np.int64), found["n"].to_numpy(np.float64)
+
+    def level(own: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        distinct, at = np.unique(own & (1 << 8 * length) - 1, return_inverse=True)
+        return distinct, np.bincount(at, n, len(distinct))
+
+    contexts = [level(codes >> 8, length) for length in range(ORDER)]
+    if not len(codes):
+        contexts[0] = np.zeros(1, np.int64), np.ones(1)
+    return Automaton.build([level(codes, length) for length in range(1, ORDER + 1)], contexts)
+
+
+def score_texts(docs: DataFrame, held_out: str, text: str = "text", keep: list[str] = ["doc_id"]) -> DataFrame:
     """Each text's score by the model and by word frequencies, both learned from the rows not ``held_out``.
 
     Returns the columns ``keep`` and ``held_out``, then n_tokens (words separated by white space, and one end), n_known
@@ -202,43 +231,48 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text", keep: list[s
     spark = docs.sparkSession
     marked = docs.withColumn("_held_out", F.coalesce(F.col(held_out), F.lit(False)))
     shards = sh.write_shards(marked, text, [*keep, "_held_out"], "scoring", 2 * ta.SLICE_BYTES)
-    parts = sh.parts_for(shards)
+    word_parts, gram_parts = sh.parts_for(shards), sh.parts_for(shards, SHARDS_A_PART)
 
-    model = train(shards, rarest)
+    model = train(shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
                 own = sh.Shard.read(batch, k)
-                keys, code, texts = _word_keys(own)
-                trained = ~own.rows.field("_held_out").to_numpy(zero_copy_only=False)
-                yield sh.key_rows(own.number, keys, np.bincount(code[trained[texts]], minlength=len(keys)), parts)
+                tokens, first = _tokens(own)
+                trained = np.repeat(~own.rows.field("_held_out").to_numpy(zero_copy_only=False), np.diff(first))
+                keys, code = _distinct(tokens)
+                yield sh.key_rows(own.number, keys, np.bincount(code[trained], minlength=len(keys)), word_parts)
+                keys, code = _distinct(_gram_keys(tokens, first))
+                yield sh.key_rows(own.number, keys, np.bincount(code[np.tile(trained, WORDS - 1)], minlength=len(keys)), gram_parts, word_parts)
 
     path = new_work_dir(spark, "scoring")
     sh.totals(shards.mapInArrow(send, sh.KEYS)).write.parquet(path)
     counted = spark.read.parquet(path)
-    sums = counted.groupBy("part").agg(F.first("n_keys").alias("k"), F.first("n_counted").alias("n")).agg(F.sum("k"), F.sum("n")).first()
-    ends = marked.filter(~F.col("_held_out")).count()
-    every, distinct = (sums[1] or 0) + ends, (sums[0] or 0) + (ends > 0)
+    sums = counted.filter(F.col("part") < word_parts).groupBy("part").agg(F.first("n_keys").alias("k"), F.first("n_counted").alias("n")).agg(
+        F.sum("k"), F.sum("n")).first()
+    every, distinct = sums[1] or 0, sums[0] or 0
     inner = shards.schema["rows"].dataType.elementType
     schema = T.StructType([inner[c] for c in keep]).add("held_out", "boolean").add("n_tokens", "long").add("n_known", "long").add(
         "train_tokens", "long").add("base_score", "double").add("score", "double")
 
     def run(shard: sh.Shard, totals: np.ndarray, _: np.ndarray) -> pa.Table:
-        _keys, code, texts = _word_keys(shard)
-        n, c = len(shard.rows), totals[code].astype(np.float64)
-        tokens = np.bincount(texts, minlength=n) + 1
-        base = np.bincount(texts, np.log10(c + 1), n) + np.log10(ends + 1) - tokens * np.log10(every + distinct + 1)
-        score = np.zeros(n)
-        first_word = np.searchsorted(texts, np.arange(n + 1))
-        for a, b in ta.slices(shard.offsets):
-            part, at = shard.data[shard.offsets[a] : shard.offsets[b]], shard.offsets[a : b + 1] - shard.offsets[a]
-            words = np.insert(c[first_word[a] : first_word[b]], first_word[a + 1 : b + 1] - first_word[a], ends)
-            spelling = 10 ** np.maximum(model.scores(*spelled(part, at)), -300)
-            mixed = np.log10((1 - SPELLING) * (words + 1) / (every + distinct + 1) + SPELLING * spelling)
-            score[a:b] = np.add.reduceat(mixed, first_word[a:b] - first_word[a] + np.arange(b - a))
+        tokens, first = _tokens(shard)
+        keys, code = _distinct(tokens)
+        counts = [totals[code].astype(np.float64)]
+        counts += np.split(totals[len(keys) + _distinct(_gram_keys(tokens, first))[1]].astype(np.float64), WORDS - 1)
+        texts = counts[0][first[-1] - 1]  # as many as there are ends
+        spelling = np.concatenate([
+            model.scores(*spelled(shard.data[shard.offsets[a] : shard.offsets[b]], shard.offsets[a : b + 1] - shard.offsets[a]))
+            for a, b in ta.slices(shard.offsets)])
+        paid = step(counts[0], np.float64(every), (distinct + 1) / (every + distinct + 1), spelling)
+        for shorter, count in zip(counts, counts[1:]):
+            met = _after(shorter, first, texts)
+            paid = step(count, met, CAUTION / (CAUTION + np.sqrt(met)), paid)
+        base = np.log10((counts[0] + 1) / (every + distinct + 1))
+        known, base, score = (np.add.reduceat(x, first[:-1]) for x in ((counts[0] > 0).astype(np.int64), base, paid))
         columns = [shard.rows.field(name) for name in [*keep, "_held_out"]]
-        columns += [pa.array(x) for x in (tokens, np.bincount(texts, c > 0, n).astype(np.int64) + (ends > 0), np.full(n, every), base, score)]
+        columns += [pa.array(x) for x in (np.diff(first), known, np.full(len(known), every), base, score)]
         return pa.table(columns, names=schema.names)
 
     return sh.with_totals(shards, counted, run, schema)

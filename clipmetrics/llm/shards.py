@@ -87,30 +87,46 @@ def write_shards(docs: DataFrame, text: str, keep: list[str], purpose: str, shar
     return docs.sparkSession.read.parquet(path)
 
 
-def key_rows(number: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """What a shard sends: sorted distinct ``keys`` with their ``counts``, a row for each part that gets any."""
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in little room if they are small: the highest byte of each, then the next ones, compressed."""
+    planes = numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(">u8").ravel().astype("<u8")
+
+
+def key_rows(number: int, keys: np.ndarray, counts: np.ndarray, parts: int, first_part: int = 0) -> pa.RecordBatch:
+    """What a shard sends: sorted distinct ``keys`` with their ``counts``, a row for each part that gets any.
+
+    Keys of another kind can have parts of their own, from ``first_part``. Keys are packed as their steps, which are
+    smaller than themselves.
+    """
     part = (keys >> np.uint64(40)).astype(np.int64) * parts >> 24
     _, first = ta.grouped(part)
     cut = [*first.tolist(), len(keys)]
     return pa.record_batch([
-        pa.array([number] * len(first), pa.int64()), pa.array(part[first].astype(np.int32)),
-        pa.array([keys[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
-        pa.array([counts[a:b].astype("<u4").tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
+        pa.array([number] * len(first), pa.int64()), pa.array((first_part + part[first]).astype(np.int32)),
+        pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cut, cut[1:])], pa.binary()),
+        pa.array([packed(counts[a:b]) for a, b in zip(cut, cut[1:])], pa.binary()),
     ], names=["shard", "part", "keys", "counts"])
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
-    every, counts = np.concatenate(keys), np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in table["counts"]])
+    keys = [np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in table["keys"]]
+    every, counts = np.concatenate(keys), np.concatenate([unpacked(x.as_py()) for x in table["counts"]])
     order = np.argsort(every, kind="stable")
     distinct, first = ta.grouped(every[order])
-    totals = np.add.reduceat(counts[order].astype("<u8"), first)
+    totals = np.add.reduceat(counts[order], first)
     leads = np.zeros(len(every), bool)
     leads[order[first]] = True
     return pa.table({
         "shard": table["shard"], "part": table["part"],
-        "totals": pa.array([totals[np.searchsorted(distinct, own)].tobytes() for own in keys], pa.binary()),
-        "first": pa.array([x.tobytes() for x in np.split(leads, np.cumsum([len(own) for own in keys])[:-1])], pa.binary()),
+        "totals": pa.array([packed(totals[np.searchsorted(distinct, own)]) for own in keys], pa.binary()),
+        "first": pa.array([packed(x) for x in np.split(leads, np.cumsum([len(own) for own in keys])[:-1])], pa.binary()),
         "n_keys": pa.array([np.count_nonzero(totals)] * len(keys), pa.int64()), "n_counted": pa.array([int(totals.sum())] * len(keys), pa.int64()),
     })
 
@@ -124,8 +140,8 @@ def totals(keys: DataFrame) -> DataFrame:
     return keys.groupBy("part").applyInArrow(_merge, TOTALS)
 
 
-def parts_for(shards: DataFrame) -> int:
-    return shards.count() // SHARDS_A_PART + 1
+def parts_for(shards: DataFrame, shards_a_part: int = SHARDS_A_PART) -> int:
+    return shards.count() // shards_a_part + 1
 
 
 def with_totals(shards: DataFrame, counted: DataFrame, run: Callable[[Shard, np.ndarray, np.ndarray], pa.Table], schema: str | T.StructType) -> DataFrame:
@@ -133,8 +149,7 @@ def with_totals(shards: DataFrame, counted: DataFrame, run: Callable[[Shard, np.
 
     def together(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("part")
-        got = np.frombuffer(b"".join(x.as_py() for x in right["totals"]), "<u8")
-        first = np.frombuffer(b"".join(x.as_py() for x in right["first"]), bool)
-        return run(Shard.read(left.combine_chunks()), got, first)
+        got, first = (np.concatenate([np.zeros(0, "<u8"), *(unpacked(x.as_py()) for x in right[name])]) for name in ("totals", "first"))
+        return run(Shard.read(left.combine_chunks()), got, first.astype(bool))
 
     return shards.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(together, schema)
